@@ -86,7 +86,8 @@ def author_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts with text, mean polarity, share of positive posts."""
     p = F.col("polarity")
     return _post_polarity(spark, tables_dir).groupBy("author_id").agg(
-        F.count("*").alias("posts"), F.avg(p).alias("avg_polarity"),
+        # An exact decimal sum makes the mean independent of row order and partitioning.
+        F.count("*").alias("posts"), F.avg(p.cast("decimal(38,18)")).cast("double").alias("avg_polarity"),
         F.avg(F.when(p > 0, 1.0).otherwise(0.0)).alias("positive_share"))
 
 
