@@ -358,3 +358,53 @@ def user_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = F.col("degree")
     return per_user.select("user_id", "degree", "triangles",
                            F.when(d >= 2, 2.0 * F.col("triangles") / (d * (d - 1))).alias("clustering"))
+
+
+# --- iterative structure -----------------------------------------------------
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component label (smallest id) of every node, any listing being a link."""
+    from plaza.operators.iterative import connected_components as components
+    lines = _lines(spark, tables_dir)
+    listed = adjacency.listings(lines)
+    links = graph.neighbors(graph.undirected_edges(listed))
+    return components(adjacency.graph_nodes(lines, listed), links)
+
+
+def friend_hops_from_user(spark: SparkSession, tables_dir: str, source: int = 1) -> DataFrame:
+    """Breadth-first distance in two-way friendships from ``source``."""
+    from plaza.operators.iterative import bfs_hops
+    _, nbrs = _two_way(_lines(spark, tables_dir))
+    return bfs_hops(nbrs, source)
+
+
+def user_pagerank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank over the directed listings (self-listings ignored)."""
+    from plaza.operators.iterative import pagerank
+    lines = _lines(spark, tables_dir)
+    listed = adjacency.listings(lines)
+    links = listed.where(F.col("user_id") != F.col("friend_id"))
+    return pagerank(adjacency.graph_nodes(lines, listed), links, damping)
+
+
+def label_propagation_communities(spark: SparkSession, tables_dir: str, rounds: int = 5) -> DataFrame:
+    """Communities after synchronous label propagation over two-way friendships."""
+    from plaza.operators.iterative import label_propagation
+    lines = _lines(spark, tables_dir)
+    _, nbrs = _two_way(lines)
+    return label_propagation(adjacency.line_owners(lines), nbrs, rounds)
+
+
+def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core number of every line owner in the two-way friendship graph."""
+    from plaza.operators.iterative import core_numbers
+    lines = _lines(spark, tables_dir)
+    _, nbrs = _two_way(lines)
+    return core_numbers(adjacency.line_owners(lines), nbrs)
+
+
+def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users within two two-way hops, per user with friends."""
+    from plaza.operators.iterative import two_hop_reach_estimate
+    _, nbrs = _two_way(_lines(spark, tables_dir))
+    return two_hop_reach_estimate(nbrs)

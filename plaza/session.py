@@ -65,3 +65,40 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique path under the work folder for one run of one job."""
     return f"{work_dir(spark)}/plaza/{purpose}-{uuid.uuid4().hex}"
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+class RoundTables:
+    """Intermediate tables of an iterative job, one Parquet folder per round.
+
+    ``keep(df)`` writes the round under a fresh folder below the shared work
+    folder and returns a DataFrame reading it back, which cuts the lineage
+    in one job and gives adaptive execution exact sizes. ``release()`` deletes
+    every folder this object wrote except those still in use.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.base = scratch_path(spark, purpose)
+        self.written: list[str] = []
+        self.rounds = 0
+
+    def keep(self, df):
+        path = f"{self.base}/{self.rounds}"
+        self.rounds += 1
+        df.write.parquet(path)
+        self.written.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep_last: int = 1) -> None:
+        stale = self.written[:-keep_last] if keep_last else list(self.written)
+        for path in stale:
+            remove_own_path(self.spark, path)
+        self.written = self.written[len(stale):]
