@@ -146,12 +146,14 @@ def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10,
     unreviewed ones, so each reviewer is joined to a number of candidates
     bounded by their own activity, never to a whole catalogue.
     """
-    rows = rated_reviews(read_table(spark, tables_dir, "reviews")).distinct()
+    all_reviews = read_table(spark, tables_dir, "reviews")
+    rows = rated_reviews(all_reviews).distinct()
     mean, bb, bu = fit_rating_biases(rows)
     cats = (details_one_row(read_table(spark, tables_dir, "businesses"))
             .select("business_id", F.explode(F.array_distinct(category_list(F.col("categories"))))
                     .alias("category")))
-    reviewed = rows.select("user_id", "business_id").distinct()
+    # Any review row counts as reviewed, rated or not.
+    reviewed = all_reviews.select("user_id", "business_id").distinct()
     affinity = (reviewed.join(cats, "business_id").groupBy("user_id", "category")
                 .agg(F.count("*").alias("seen")))
     # No reviewer needs more of a category's ranking than this depth.

@@ -155,14 +155,16 @@ def top_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return top_k(counts, [F.desc("reviews"), F.asc("user_id")], k)
 
 
-def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business, all rows.
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per business, all rows.
 
-    Sketches are fixed-size partial aggregates, so the hottest business costs
-    the same to merge as any other.
+    Sketches are bounded partial aggregates (exact coupon lists for small
+    businesses, 2^lg_k registers for large ones), so the hottest business
+    costs no more to merge than its sketch size.
     """
-    return _reviews(spark, tables_dir).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("est_reviewers"))
+    return (_reviews(spark, tables_dir).groupBy("business_id")
+            .agg(F.hll_sketch_agg("user_id", lg_k).alias("s"))
+            .select("business_id", F.hll_sketch_estimate("s").alias("est_reviewers")))
 
 
 def approx_star_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

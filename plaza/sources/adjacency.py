@@ -36,7 +36,7 @@ def listings(lines: DataFrame) -> DataFrame:
     tok = lines.where(F.col("friends").isNotNull()).select(
         "user_id", F.explode(_tokens(F.col("friends"))).alias("tok"))
     return (tok.where(_is_valid_token(F.col("tok")))
-            .select("user_id", F.col("tok").cast("bigint").alias("friend_id"))
+            .select("user_id", F.col("tok").try_cast("bigint").alias("friend_id"))
             .distinct())
 
 

@@ -139,10 +139,14 @@ def posts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts_per_hour(spark, f"{base}/out")
 
 
-def approx_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per hour (fixed-size state)."""
-    return posts.groupBy(hour_start()).agg(
-        F.approx_count_distinct("author_id", rsd).alias("est_authors"))
+def approx_distinct_authors(posts: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per hour, with bounded state.
+
+    The sketch keeps exact coupon lists while a window has few authors and
+    2^lg_k registers (about 0.8% standard error at 14) beyond that.
+    """
+    return (posts.groupBy(hour_start()).agg(F.hll_sketch_agg("author_id", lg_k).alias("s"))
+            .select("window_start", F.hll_sketch_estimate("s").alias("est_authors")))
 
 
 def approx_distinct_authors_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
