@@ -43,15 +43,16 @@ def build_session(app_name: str = "plaza", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``; raises when the session has none,
-    because a machine-local fallback would break on a cluster.
+    Taken from ``spark.checkpoint.dir``, or from the checkpoint folder set on
+    the SparkContext; raises when there is neither, because a machine-local
+    fallback would break on a cluster.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage "
-        "(for example hdfs:///tmp/checkpoints) before running this job")
+        "no checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+        "to shared storage, for example hdfs:///tmp/checkpoints, before running this job")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
