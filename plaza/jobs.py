@@ -38,6 +38,7 @@ FRIEND_JOBS: dict[str, Job] = {
     "label_propagation_communities": friends.label_propagation_communities,
     "k_core_numbers": friends.k_core_numbers,
     "approx_two_hop_reach": friends.approx_two_hop_reach,
+    "friend_list_drop_counts": friends.friend_list_drop_counts,
 }
 
 REVIEW_JOBS: dict[str, Job] = {
@@ -67,6 +68,8 @@ REVIEW_JOBS: dict[str, Job] = {
     "user_avg_rating_in_place_distinct": reviews.user_avg_rating_in_place_distinct,
     "star_rating_prediction": learning.star_rating_prediction,
     "business_recommendations": learning.business_recommendations,
+    "review_quarantine": reviews.review_quarantine,
+    "business_quarantine": reviews.business_quarantine,
 }
 
 FEED_JOBS: dict[str, Job] = {
@@ -88,6 +91,8 @@ FEED_JOBS: dict[str, Job] = {
     "tracked_term_counts_hourly": feed_streams.tracked_term_counts_hourly,
     "sentiment_by_term_hourly": feed_streams.sentiment_by_term_hourly,
     "sentence_sentiment_stream": feed_streams.sentence_sentiment_stream,
+    "repeated_posts": feed.repeated_posts,
+    "topic_redeliveries": feed.topic_redeliveries,
 }
 
 JOBS: dict[str, Job] = {**FRIEND_JOBS, **REVIEW_JOBS, **FEED_JOBS}

@@ -172,3 +172,23 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("messages"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"), F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"), F.count_if(bad).alias("undecodable"))
+
+
+def repeated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts delivered more than once, with the number of copies."""
+    return (read_table(spark, tables_dir, "posts").groupBy("post_id")
+            .agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
+
+
+def topic_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records whose payload repeats the record just before them in the
+    same partition: a producer that sent a message twice.
+
+    The previous record is found by an equi-join on (topic, partition,
+    offset - 1), so no partition is ever gathered into one task.
+    """
+    m = read_table(spark, tables_dir, "topic_messages").select("topic", "partition", "offset", "value")
+    prev = m.select("topic", "partition", (F.col("offset") + 1).alias("offset"), F.col("value").alias("prev"))
+    return (m.join(prev, ["topic", "partition", "offset"])
+            .where(F.col("value").isNotNull() & (F.col("value") == F.col("prev")))
+            .select("topic", "partition", "offset"))

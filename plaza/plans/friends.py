@@ -408,3 +408,9 @@ def approx_two_hop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     from plaza.operators.iterative import two_hop_reach_estimate
     _, nbrs = _two_way(_lines(spark, tables_dir))
     return two_hop_reach_estimate(nbrs)
+
+
+def friend_list_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row auditing a read of the adjacency lines: lines without a list,
+    lines with a malformed token, and malformed tokens."""
+    return adjacency.drop_counts(_lines(spark, tables_dir))

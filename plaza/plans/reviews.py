@@ -336,3 +336,13 @@ def write_user_avg_lines(result: DataFrame, path: str) -> None:
 def write_user_avg_csv(result: DataFrame, path: str) -> None:
     """Header-less CSV ``user,average``, overwriting."""
     write_csv(result.select("user_id", "avg_stars"), path)
+
+
+def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review rows set aside by :func:`read_reviews`, with the reason."""
+    return quarantine_reviews(_reviews(spark, tables_dir))
+
+
+def business_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business rows set aside by :func:`read_businesses`, with the reason."""
+    return quarantine_businesses(_businesses(spark, tables_dir))
