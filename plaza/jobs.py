@@ -39,6 +39,7 @@ FRIEND_JOBS: dict[str, Job] = {
     "k_core_numbers": friends.k_core_numbers,
     "approx_two_hop_reach": friends.approx_two_hop_reach,
     "friend_list_drop_counts": friends.friend_list_drop_counts,
+    "approx_similar_users": friends.approx_similar_users,
 }
 
 REVIEW_JOBS: dict[str, Job] = {

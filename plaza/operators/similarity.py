@@ -1,0 +1,63 @@
+"""Approximate set similarity between users: MinHash signatures and banding.
+
+Signatures are computed by one aggregation of ``min(hash_i(member))``
+columns, so no member list is ever collected. Users that agree on all rows
+of a band share a bucket; pairs in a bucket are candidates, and every
+candidate's Jaccard is then computed exactly (degree-ordered semi-join), so
+no pair below the threshold is reported.
+
+A bucket holding more than ``max_bucket`` users (for example many users whose
+only friend is the same very popular user) is split by the users' whole
+signatures, so only users agreeing on every hash stay together; pairs lost
+in such a bucket can still meet in another band.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plaza.operators.graph import common_member_counts, member_counts
+
+
+def minhash_signatures(members: DataFrame, num_hashes: int, seed: int = 17) -> DataFrame:
+    """``(user_id, h0 .. h{num_hashes-1})``: min hash of each user's members."""
+    mins = [F.min(F.xxhash64(F.lit(seed + i), F.col("friend_id"))).alias(f"h{i}")
+            for i in range(num_hashes)]
+    return members.groupBy("user_id").agg(*mins)
+
+
+def band_buckets(signatures: DataFrame, bands: int, rows: int, max_bucket: int) -> DataFrame:
+    """``(band, bucket, user_id)``: one bucket per user and band."""
+    keys = F.array(*[
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)])
+                 .alias("bucket"))
+        for b in range(bands)])
+    whole = F.xxhash64(*[F.col(f"h{i}") for i in range(bands * rows)])
+    per_band = signatures.select("user_id", whole.alias("whole"), F.explode(keys).alias("k")).select(
+        "user_id", "whole", F.col("k.band").alias("band"), F.col("k.bucket").alias("bucket"))
+    sizes = per_band.groupBy("band", "bucket").agg(F.count("*").alias("size"))
+    return (per_band.join(sizes, ["band", "bucket"])
+            .select("band", F.when(F.col("size") > max_bucket, F.xxhash64("bucket", "whole"))
+                    .otherwise(F.col("bucket")).alias("bucket"), "user_id"))
+
+
+def similar_pairs(members: DataFrame, threshold: float = 0.5, bands: int = 20, rows: int = 3,
+                  max_bucket: int = 5_000, seed: int = 17) -> DataFrame:
+    """``(user_a, user_b, est_jaccard)`` for pairs believed to reach ``threshold``.
+
+    A pair with Jaccard J becomes a candidate with probability
+    1 - (1 - J^rows)^bands (0.992 at J = 0.6 with the defaults).
+    """
+    buckets = band_buckets(minhash_signatures(members, bands * rows, seed), bands, rows, max_bucket)
+    a = buckets.select("band", "bucket", F.col("user_id").alias("user_a"))
+    b = buckets.select("band", "bucket", F.col("user_id").alias("user_b"))
+    candidates = (a.join(b, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b"))
+                  .select("user_a", "user_b").distinct())
+    common = common_member_counts(candidates, members, "common")
+    sizes = member_counts(members)
+    scored = (common.join(sizes.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a")), "user_a")
+              .join(sizes.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b")), "user_b")
+              .select("user_a", "user_b",
+                      (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("est_jaccard")))
+    return scored.where(F.col("est_jaccard") >= threshold)

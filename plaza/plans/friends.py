@@ -414,3 +414,12 @@ def friend_list_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row auditing a read of the adjacency lines: lines without a list,
     lines with a malformed token, and malformed tokens."""
     return adjacency.drop_counts(_lines(spark, tables_dir))
+
+
+def approx_similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of users (friends or not) whose two-way circles N overlap with a
+    Jaccard ratio of at least ``threshold``, found by MinHash banding and
+    checked exactly."""
+    from plaza.operators.similarity import similar_pairs
+    _, nbrs = _two_way(_lines(spark, tables_dir))
+    return similar_pairs(nbrs, threshold)
