@@ -32,16 +32,20 @@ def polarity_tokens(text: Column) -> Column:
 
 def polarity_of_tokens(toks: Column, lexicon: Column) -> Column:
     """Polarity of a token array (see :func:`polarity_tokens`) under a
-    map<string,int> lexicon. Pass a column reference, not an expression: the
-    array is read once per token to find the token before it."""
+    map<string,int> lexicon. Pass a column reference, not an expression, so
+    the tokenizer is not re-run for each use of the array.
 
-    def signed(tok, i):
-        weight = F.try_element_at(lexicon, tok)
-        prev = F.get(toks, i - 1)
-        flip = F.coalesce(prev.isin(*NEGATIONS), F.lit(False))
-        return F.when(flip, -weight).otherwise(weight)
+    Each token is zipped with the token before it, so one pass over the pairs
+    finds the weight and whether to negate it.
+    """
+    before = F.concat(F.array(F.lit("")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
+    pairs = F.arrays_zip(toks.alias("tok"), before.alias("prev"))
+
+    def signed(pair):
+        weight = F.try_element_at(lexicon, pair["tok"])
+        return F.when(pair["prev"].isin(*NEGATIONS), -weight).otherwise(weight)
 
-    weights = F.filter(F.transform(toks, signed), lambda w: w.isNotNull())
+    weights = F.filter(F.transform(pairs, signed), lambda w: w.isNotNull())
     total = F.aggregate(weights, F.lit(0).cast("bigint"), lambda acc, w: acc + w)
     hits = F.size(weights)
     return (F.when(hits == 0, F.lit(0.0))

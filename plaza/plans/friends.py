@@ -81,6 +81,16 @@ def write_mutual_friend_lines(result: DataFrame, path: str) -> None:
                 path, mode="errorifexists")
 
 
+def run_mutual_friends_for_pairs(spark: SparkSession, tables_dir: str, out_dir: str,
+                                 pairs=None) -> DataFrame:
+    """Write ``a,b<TAB>f1,f2,...`` lines to ``out_dir/lines`` (failing if the
+    folder exists) and the counts of dropped lines and tokens to
+    ``out_dir/drop_counts``; returns the one-row drop counts."""
+    write_mutual_friend_lines(mutual_friends_for_pairs(spark, tables_dir, pairs), f"{out_dir}/lines")
+    adjacency.drop_counts(_lines(spark, tables_dir)).write.mode("errorifexists").json(f"{out_dir}/drop_counts")
+    return spark.read.json(f"{out_dir}/drop_counts")
+
+
 def two_way_mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """|F(a) and F(b)| for every two-way pair a < b, zero included."""
     listed = adjacency.listings(_lines(spark, tables_dir))
@@ -131,6 +141,14 @@ def write_pair_count_csv(counts: DataFrame, path: str) -> None:
     write_csv(counts.select("user_a", "user_b", "mutual_count"), path)
 
 
+def run_mutual_friend_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the counting variant as ``a,b<TAB>count`` lines (``out_dir/lines``)
+    and as header-less CSV ``a,b,count`` (``out_dir/csv``, overwriting)."""
+    counts = mutual_friend_counts(spark, tables_dir)
+    write_pair_count_lines(counts, f"{out_dir}/lines")
+    write_pair_count_csv(counts, f"{out_dir}/csv")
+
+
 def reload_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts written as ``a,b<TAB>count`` lines and loaded back.
 

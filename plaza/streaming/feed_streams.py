@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plaza.functions import sentiment
 from plaza.functions.text import tokens
-from plaza.plans.feed import POST_COLUMNS, hour_start, label_sentences, split_into_sentences
+from plaza.plans.feed import POST_COLUMNS, hour_start, split_into_sentences
 from plaza.session import scratch_path
 from plaza.sources.tables import read_table, read_table_stream
 from plaza.sources.topic import decoded_messages, quarantine_messages

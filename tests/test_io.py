@@ -57,3 +57,18 @@ def test_single_file_reports(spark, data_root, scratch):
     assert len(parts) == 1
     counts = [int(line.split("\t")[1]) for line in open(parts[0]).read().splitlines()]
     assert counts == sorted(counts, reverse=True) and len(counts) == 10
+
+
+def test_mutual_friend_runs_write_their_layouts(spark, make_tables, scratch):
+    d = make_tables(friend_lists=[(1, "2,3,x"), (2, "1,3"), (3, "1,2,"), (4, None)])
+    counts = friends.run_mutual_friends_for_pairs(spark, d, f"{scratch}/pairs").first()
+    assert (counts.lines_without_list, counts.lines_with_bad_tokens, counts.bad_tokens) == (1, 1, 1)
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/pairs/lines").collect())
+    assert lines == ["1,2\t3", "1,3\t2", "2,3\t1"]
+    with pytest.raises(AnalysisException):
+        friends.run_mutual_friends_for_pairs(spark, d, f"{scratch}/pairs")
+    friends.run_mutual_friend_counts(spark, d, f"{scratch}/counts")
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/counts/lines").collect()) == [
+        "1,2\t1", "1,3\t1", "2,3\t1"]
+    assert sorted(tuple(r) for r in spark.read.csv(f"{scratch}/counts/csv").collect()) == [
+        ("1", "2", "1"), ("1", "3", "1"), ("2", "3", "1")]
