@@ -108,7 +108,7 @@ def bfs_hops(edges: DataFrame, source: int, max_hops: int | None = None) -> Data
     return result
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
              max_rounds: int = 300) -> DataFrame:
     """``(user_id, rank)``: PageRank over directed ``links`` (user_id -> friend_id).
 
@@ -116,7 +116,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     mass is a scalar subquery of the round's plan. Every few rounds the ranks
     are written as a table (cutting the lineage) and compared with the round
     before; the loop stops when no rank changed by more than ``tol`` relative
-    to itself, leaving an error within about ``tol / (1 - damping)``.
+    to itself over those rounds. The error shrinks by ``damping`` per round,
+    so the error left is about ``tol * damping^5 / (1 - damping^5)``, below
+    ``tol``.
     """
     spark = nodes.sparkSession
     inputs = RoundTables(spark, "pagerank-inputs")

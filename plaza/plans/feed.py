@@ -19,13 +19,19 @@ from plaza.sources.topic import payload_is_valid, quarantine_messages
 POST_COLUMNS = ["post_id", "created_at", "author_id", "lang", "text"]
 
 
-def unique_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id (copies are identical, so any copy will do)."""
-    return posts.select(*POST_COLUMNS).dropDuplicates(["post_id"])
+def unique_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per post_id with the given columns (all by default).
+
+    Copies of a post are identical rows, so a whole-row ``distinct`` keeps one
+    per post_id. It plans as a hash aggregation over only the needed
+    columns, where keeping the first value per id would sort the feed.
+    """
+    wanted = ["post_id", *[c for c in (columns or POST_COLUMNS) if c != "post_id"]]
+    return posts.select(*wanted).distinct()
 
 
-def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unique_posts(read_table(spark, tables_dir, "posts"))
+def _posts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return unique_posts(read_table(spark, tables_dir, "posts"), list(columns))
 
 
 def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,14 +59,14 @@ def label_sentences(sentence_rows: DataFrame, key_cols: list[str], lexicon: Data
 
 def sentence_sentiment_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sentence of every stored post, with polarity and label."""
-    posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
+    posts = _posts(spark, tables_dir, "text").where(F.col("text").isNotNull())
     rows = split_into_sentences(posts, ["post_id"])
     return label_sentences(rows, ["post_id"], _lexicon(spark, tables_dir)).select(
         "post_id", "sentence_index", "sentence", "polarity", "label")
 
 
-def _post_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = _posts(spark, tables_dir).where(F.col("text").isNotNull())
+def _post_polarity(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    posts = _posts(spark, tables_dir, "text", *columns).where(F.col("text").isNotNull())
     return sentiment.with_polarity(posts, "text", ["post_id"], _lexicon(spark, tables_dir))
 
 
@@ -68,7 +74,7 @@ def _post_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts per language tag (null its own group) and their share."""
-    posts = _posts(spark, tables_dir)
+    posts = _posts(spark, tables_dir, "lang")
     counts = posts.groupBy("lang").agg(F.count("*").alias("posts"))
     total = posts.agg(F.count("*")).scalar()
     return counts.select("lang", "posts", (F.col("posts") / total).alias("share"))
@@ -77,7 +83,7 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive, negative and neutral posts per language tag."""
     p = F.col("polarity")
-    return _post_polarity(spark, tables_dir).groupBy("lang").agg(
+    return _post_polarity(spark, tables_dir, "lang").groupBy("lang").agg(
         F.count_if(p > 0).alias("positive"), F.count_if(p < 0).alias("negative"),
         F.count_if(p == 0).alias("neutral"))
 
@@ -85,7 +91,7 @@ def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def author_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: posts with text, mean polarity, share of positive posts."""
     p = F.col("polarity")
-    return _post_polarity(spark, tables_dir).groupBy("author_id").agg(
+    return _post_polarity(spark, tables_dir, "author_id").groupBy("author_id").agg(
         # An exact decimal sum makes the mean independent of row order and partitioning.
         F.count("*").alias("posts"), F.avg(p.cast("decimal(38,18)")).cast("double").alias("avg_polarity"),
         F.avg(F.when(p > 0, 1.0).otherwise(0.0)).alias("positive_share"))
@@ -94,7 +100,7 @@ def author_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- hashtags ----------------------------------------------------------------
 
 def _post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = _posts(spark, tables_dir)
+    posts = _posts(spark, tables_dir, "created_at", "text")
     return posts.select("post_id", "created_at",
                         F.explode(F.array_distinct(hashtags(F.col("text")))).alias("hashtag"))
 

@@ -65,7 +65,7 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, seed: int = 7,
     the text alone: hashed presence of terms (negation-marked tokens) and a
     multinomial logistic regression.
     """
-    posts = unique_posts(read_table(spark, tables_dir, "posts")).where(F.col("text").isNotNull())
+    posts = unique_posts(read_table(spark, tables_dir, "posts"), ["lang", "text"]).where(F.col("text").isNotNull())
     labels = majority_labels(read_table(spark, tables_dir, "post_labels"))
     labelled = (posts.join(labels, "post_id")
                 .withColumn("held_out", held_out(["post_id"], seed, 5))
