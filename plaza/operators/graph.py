@@ -102,3 +102,24 @@ def common_member_lists(pairs: DataFrame, members: DataFrame,
     base = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("w"))
     return (base.unionByName(hits).groupBy("user_a", "user_b")
             .agg(F.array_sort(F.collect_list("w")).alias(out_col)))
+
+
+def friend_pairs(listed: DataFrame, order: str = "numeric") -> DataFrame:
+    """One row per listing with its two ids in canonical order.
+
+    ``order="numeric"`` puts the smaller id first; ``order="text"`` the id
+    whose decimal text sorts first ("10" before "2").
+    """
+    if order == "numeric":
+        first = F.col("user_id") <= F.col("friend_id")
+    elif order == "text":
+        first = F.col("user_id").cast("string") <= F.col("friend_id").cast("string")
+    else:
+        raise ValueError("order must be 'numeric' or 'text'")
+    return listed.select(F.when(first, F.col("user_id")).otherwise(F.col("friend_id")).alias("user_a"),
+                         F.when(first, F.col("friend_id")).otherwise(F.col("user_id")).alias("user_b"))
+
+
+def select_pairs(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``pairs`` whose (user_a, user_b) is in ``wanted`` (a semi-join)."""
+    return pairs.join(wanted.select("user_a", "user_b"), ["user_a", "user_b"], "left_semi")

@@ -230,6 +230,26 @@ def start_sentence_sentiment(messages: DataFrame, lexicon: Column, out: str, che
     return start_batch_sink(messages, handler, checkpoint, trigger=trigger)
 
 
+def read_topic(spark: SparkSession, topic: str, fmt: str = "kafka", **options: str) -> DataFrame:
+    """Subscribe to a topic; the rows have the topic-record columns
+    (key, value, topic, partition, offset, timestamp, timestampType).
+
+    ``options`` are passed to the source, e.g. ``kafka.bootstrap.servers``.
+    """
+    return spark.readStream.format(fmt).option("subscribe", topic).options(**options).load()
+
+
+def start_sentence_console(messages: DataFrame, lexicon: Column, trigger: str | None = "60 seconds",
+                           checkpoint: str | None = None) -> StreamingQuery:
+    """Print each labelled sentence of the topic to the console as it arrives."""
+    writer = (labelled_topic_sentences(messages, lexicon).select("sentence", "label")
+              .writeStream.format("console").outputMode("append").option("truncate", "false"))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
