@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals DuckDB on the same tables."""
+"""Every job with result SQL equals DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from plaza.jobs import JOBS
-from plaza.reference_sql import all_sql
+from plaza.result_sql import all_sql
 from tests.compare import diff, duck_rows
 
 SQL = all_sql()
