@@ -72,3 +72,45 @@ def test_mutual_friend_runs_write_their_layouts(spark, make_tables, scratch):
         "1,2\t1", "1,3\t1", "2,3\t1"]
     assert sorted(tuple(r) for r in spark.read.csv(f"{scratch}/counts/csv").collect()) == [
         ("1", "2", "1"), ("1", "3", "1"), ("2", "3", "1")]
+
+
+def test_table_and_report_runners(spark, data_root, scratch):
+    import glob
+
+    from plaza.plans import feed
+
+    d = f"{data_root}/sf0.001"
+    counts = friends.run_read_friend_lists(spark, d, f"{scratch}/adj").first()
+    clean = spark.read.parquet(f"{scratch}/adj/friend_lists")
+    quarantine = spark.read.parquet(f"{scratch}/adj/quarantine")
+    assert clean.count() == friends.read_friend_lists(spark, d).count()
+    assert quarantine.count() == counts.lines_without_list + counts.lines_with_bad_tokens
+
+    reviews.run_read_reviews(spark, d, f"{scratch}/rev")
+    total = spark.read.parquet(f"{d}/reviews.parquet").count()
+    kept = spark.read.parquet(f"{scratch}/rev/reviews").count()
+    assert kept + spark.read.parquet(f"{scratch}/rev/quarantine").count() == total
+
+    reviews.run_read_businesses(spark, d, f"{scratch}/bus")
+    reviews.run_read_profiles(spark, d, f"{scratch}/prof")
+    assert spark.read.parquet(f"{scratch}/prof/profiles").columns == [
+        "user_id", "first_name", "last_name", "address"]
+
+    reviews.run_dedupe_reviews(spark, d, f"{scratch}/dedupe")
+    once = spark.read.parquet(f"{scratch}/dedupe")
+    assert once.count() == once.distinct().count() == reviews.dedupe_reviews(spark, d).count()
+
+    reviews.run_top_rated_businesses(spark, d, f"{scratch}/top")
+    assert spark.read.parquet(f"{scratch}/top/averages").count() == reviews.business_averages(spark, d).count()
+    ids = [line.split("\t")[0] for line in open(glob.glob(f"{scratch}/top/top/part-*")[0]).read().splitlines()]
+    assert ids == sorted(ids) and len(ids) == 10
+
+    reviews.write_most_reviewed(reviews.most_reviewed_businesses(spark, d), f"{scratch}/most")
+    assert len(glob.glob(f"{scratch}/most/part-*")) == 1
+    reviews.write_user_avg_lines(reviews.user_avg_rating_in_place(spark, d), f"{scratch}/avg")
+    reviews.write_user_avg_csv(reviews.user_avg_rating_in_place_distinct(spark, d), f"{scratch}/avgcsv")
+    reviews.write_ratings_lines(reviews.ratings_in_place(spark, d), f"{scratch}/ratings")
+    assert spark.read.text(f"{scratch}/ratings").count() == reviews.ratings_in_place(spark, d).count()
+
+    feed.run_topic_message_quarantine(spark, d, f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic").count() == feed.topic_message_quarantine(spark, d).count()
