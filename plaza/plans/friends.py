@@ -7,6 +7,7 @@ friends).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,7 +329,9 @@ def write_adjacency_lines(result: DataFrame, path: str) -> None:
 # --- two-way neighbourhoods --------------------------------------------------
 
 def _two_way(lines: DataFrame):
-    edges = graph.two_way_edges(adjacency.listings(lines))
+    """Two-way edges and both their directions. The edges feed several
+    branches of a job (pairs, members, degrees), so they are persisted once."""
+    edges = graph.two_way_edges(adjacency.listings(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     nbrs = graph.neighbors(edges)
     return edges, nbrs
 
