@@ -39,8 +39,13 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hour_start(ts_col: str = "created_at"):
-    """Start of the UTC hour holding the timestamp."""
-    return F.date_trunc("hour", F.col(ts_col)).alias("window_start")
+    """Start of the UTC hour holding the timestamp.
+
+    Window boundaries count from the epoch, so they are UTC hours whatever
+    the session time zone (truncating in the session zone would shift them
+    in zones with a half-hour offset).
+    """
+    return F.window(F.col(ts_col), "1 hour").start.alias("window_start")
 
 
 # --- sentences ---------------------------------------------------------------

@@ -103,3 +103,17 @@ def test_ingest_publishes_each_delivery_once_across_restarts(spark, scratch):
     got = sorted((r.post_id, bytes(r.value)) for r in spark.read.parquet(out).collect())
     assert got == [(1, b"vantro is good"), (2, b"Nothing here. #Vantro rocks"),
                    (2, b"Nothing here. #Vantro rocks"), (4, b"late vantro post")]
+
+
+def test_hour_windows_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from plaza.plans import feed
+
+    d = f"{data_root}/sf0.001"
+    utc = sorted(map(tuple, feed.top_hashtags_per_hour(spark, d).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(map(tuple, feed.top_hashtags_per_hour(spark, d).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc and utc
+    assert all(r[0].minute == 0 for r in utc)
