@@ -209,11 +209,13 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
         capped = (edges.join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")), "friend_id")
                   .join(est, "user_id")
                   .select("user_id", F.least("v", "core").alias("v")))
+        # The old estimate rides along, so spotting a change is a scan of this
+        # round's table, not another join.
         new = rounds.keep(est.join(_h_index(capped), "user_id", "left").select(
-            "user_id", F.least("core", F.coalesce("h", F.lit(0))).alias("core")))
-        changed = new.join(est.withColumnRenamed("core", "old"), "user_id").where(
-            F.col("core") != F.col("old")).limit(1).count()
-        est = new
+            "user_id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
+            F.col("core").alias("old")))
+        changed = new.where(F.col("core") != F.col("old")).limit(1).count()
+        est = new.select("user_id", "core")
         if changed == 0:
             break
     result = rounds.keep(nodes.select("user_id").distinct().join(est, "user_id", "left")
