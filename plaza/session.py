@@ -14,12 +14,16 @@ from pyspark.sql import SparkSession
 
 # Settings every plaza job expects. Adaptive execution re-plans joins at
 # runtime (broadcast only when the measured side is small, split skewed
-# partitions) and coalesces small shuffle partitions.
+# partitions) and coalesces small shuffle partitions. Stream state (seen post
+# ids, open hourly windows) lives in RocksDB, which keeps it on local disk of
+# the executors instead of the JVM heap and checkpoints it incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
