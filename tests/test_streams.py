@@ -117,3 +117,14 @@ def test_hour_windows_do_not_depend_on_the_session_time_zone(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc and utc
     assert all(r[0].minute == 0 for r in utc)
+
+
+def test_console_sink_prints_labelled_sentences(spark, scratch):
+    src = f"{scratch}/topic"
+    lexicon = lexicon_map(spark.createDataFrame([("good", 60)], "word string, weight int"))
+    # Made-up payload for the test.
+    _append(spark, src, [(None, b"All good. Fine", "tracked-posts", 0, 0, T0, 0)], TOPIC_MESSAGES)
+    q = feed_streams.start_sentence_console(spark.readStream.schema(TOPIC_MESSAGES).parquet(src), lexicon,
+                                            trigger=None, checkpoint=f"{scratch}/ck")
+    run_to_end(q)
+    assert q.lastProgress["numInputRows"] == 1
