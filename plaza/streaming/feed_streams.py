@@ -9,8 +9,9 @@ work folder and returns the stored result.
 
 Late posts count however late they are: the hourly aggregations keep their
 windows open (their state is bounded by hours x terms), and the post-id
-de-duplication keeps every id it has seen in the state store. On a cluster,
-use the RocksDB state store provider for that state.
+de-duplication keeps every id it has seen in the state store
+(:func:`plaza.session.build_session` selects the RocksDB provider, which
+keeps that state on executor disk).
 """
 
 from __future__ import annotations
