@@ -14,6 +14,7 @@ in such a bucket can still meet in another band.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ def band_buckets(signatures: DataFrame, bands: int, rows: int, max_bucket: int)
                  .alias("bucket"))
         for b in range(bands)])
     whole = F.xxhash64(*[F.col(f"h{i}") for i in range(bands * rows)])
+    # Read twice (bucket sizes, then the join back): computed once.
     per_band = signatures.select("user_id", whole.alias("whole"), F.explode(keys).alias("k")).select(
-        "user_id", "whole", F.col("k.band").alias("band"), F.col("k.bucket").alias("bucket"))
+        "user_id", "whole", F.col("k.band").alias("band"), F.col("k.bucket").alias("bucket")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = per_band.groupBy("band", "bucket").agg(F.count("*").alias("size"))
     return (per_band.join(sizes, ["band", "bucket"])
             .select("band", F.when(F.col("size") > max_bucket, F.xxhash64("bucket", "whole"))
@@ -49,7 +52,8 @@ def similar_pairs(members: DataFrame, threshold: float = 0.5, bands: int = 20, r
     A pair with Jaccard J becomes a candidate with probability
     1 - (1 - J^rows)^bands (0.992 at J = 0.6 with the defaults).
     """
-    buckets = band_buckets(minhash_signatures(members, bands * rows, seed), bands, rows, max_bucket)
+    buckets = band_buckets(minhash_signatures(members, bands * rows, seed), bands, rows, max_bucket
+                           ).persist(StorageLevel.MEMORY_AND_DISK)
     a = buckets.select("band", "bucket", F.col("user_id").alias("user_a"))
     b = buckets.select("band", "bucket", F.col("user_id").alias("user_b"))
     candidates = (a.join(b, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b"))
