@@ -7,6 +7,7 @@ so a run is reproducible whatever the partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -126,8 +127,10 @@ def star_rating_prediction(spark: SparkSession, tables_dir: str, seed: int = 11)
     The model (mean, business and reviewer biases) learns from the other
     nine tenths only.
     """
-    rows = rated_reviews(read_table(spark, tables_dir, "reviews")).distinct()
-    rows = rows.withColumn("held_out", held_out(REVIEW_COLUMNS, seed, 10))
+    # The rows feed every round of the fit and the held-out predictions: computed once.
+    rows = (rated_reviews(read_table(spark, tables_dir, "reviews")).distinct()
+            .withColumn("held_out", held_out(REVIEW_COLUMNS, seed, 10))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     mean, bb, bu = fit_rating_biases(rows.where(~F.col("held_out")).drop("held_out"))
     test = rows.where(F.col("held_out")).select(*REVIEW_COLUMNS)
     return predict_stars(test, mean, bb, bu).select(*REVIEW_COLUMNS, "predicted")
@@ -147,7 +150,7 @@ def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10,
     bounded by their own activity, never to a whole catalogue.
     """
     all_reviews = read_table(spark, tables_dir, "reviews")
-    rows = rated_reviews(all_reviews).distinct()
+    rows = rated_reviews(all_reviews).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     mean, bb, bu = fit_rating_biases(rows)
     cats = (details_one_row(read_table(spark, tables_dir, "businesses"))
             .select("business_id", F.explode(F.array_distinct(category_list(F.col("categories"))))
