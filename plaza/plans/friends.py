@@ -98,37 +98,50 @@ def two_way_mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return graph.common_member_counts(graph.two_way_edges(listed), listed)
 
 
-def _text_first(x, y):
-    first = F.col(x).cast("string") <= F.col(y).cast("string")
+def _ordered(x: str, y: str, order: str):
+    if order == "text":
+        first = F.col(x).cast("string") <= F.col(y).cast("string")
+    elif order == "numeric":
+        first = F.col(x) <= F.col(y)
+    else:
+        raise ValueError("order must be 'text' or 'numeric'")
     return (F.when(first, F.col(x)).otherwise(F.col(y)),
             F.when(first, F.col(y)).otherwise(F.col(x)))
 
 
-def listing_pair_counts(lines: DataFrame) -> DataFrame:
+def listing_pair_counts(lines: DataFrame, one_way: str = "own_list", order: str = "text") -> DataFrame:
     """Pair counts of the counting variant, zero counts included.
 
-    Every listing forms a pair. A two-way pair counts |F(u) and F(v)|; a
-    one-way listing or a self-listing counts the lister's whole list |F(u)|.
-    ``user_a`` is the id whose decimal text sorts first.
+    Every listing forms a pair. A two-way pair counts |F(u) and F(v)|. With
+    ``one_way="own_list"`` a one-way listing or a self-listing counts the
+    lister's whole list |F(u)|; with ``one_way="drop"`` such pairs are left
+    out, which gives true mutual-friend counts. ``user_a`` is the id whose
+    decimal text sorts first (``order="text"``) or the smaller id
+    (``order="numeric"``).
     """
+    if one_way not in ("own_list", "drop"):
+        raise ValueError("one_way must be 'own_list' or 'drop'")
     listed = adjacency.listings(lines)
     two_way = graph.common_member_counts(graph.two_way_edges(listed), listed)
-    sizes = graph.member_counts(listed, "list_size")
-    one_way = graph.one_way_listings(listed).select(
-        F.col("user_id").alias("x"), F.col("friend_id").alias("y"), "user_id")
-    selfish = listed.where(F.col("user_id") == F.col("friend_id")).select(
-        F.col("user_id").alias("x"), F.col("user_id").alias("y"), "user_id")
-    by_lister = (one_way.unionByName(selfish).join(sizes, "user_id")
-                 .select("x", "y", F.col("list_size").alias("mutual_count")))
-    pairs = two_way.select(F.col("user_a").alias("x"), F.col("user_b").alias("y"),
-                           "mutual_count").unionByName(by_lister)
-    a, b = _text_first("x", "y")
+    pairs = two_way.select(F.col("user_a").alias("x"), F.col("user_b").alias("y"), "mutual_count")
+    if one_way == "own_list":
+        sizes = graph.member_counts(listed, "list_size")
+        one_sided = graph.one_way_listings(listed).select(
+            F.col("user_id").alias("x"), F.col("friend_id").alias("y"), "user_id")
+        selfish = listed.where(F.col("user_id") == F.col("friend_id")).select(
+            F.col("user_id").alias("x"), F.col("user_id").alias("y"), "user_id")
+        by_lister = (one_sided.unionByName(selfish).join(sizes, "user_id")
+                     .select("x", "y", F.col("list_size").alias("mutual_count")))
+        pairs = pairs.unionByName(by_lister)
+    a, b = _ordered("x", "y", order)
     return pairs.select(a.alias("user_a"), b.alias("user_b"), "mutual_count")
 
 
-def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counting variant, rows with a count above zero, ids in text order."""
-    return listing_pair_counts(_lines(spark, tables_dir)).where(F.col("mutual_count") > 0)
+def mutual_friend_counts(spark: SparkSession, tables_dir: str, one_way: str = "own_list",
+                         order: str = "text") -> DataFrame:
+    """Counting variant, rows with a count above zero, ids in text order by default."""
+    return (listing_pair_counts(_lines(spark, tables_dir), one_way, order)
+            .where(F.col("mutual_count") > 0))
 
 
 def write_pair_count_lines(counts: DataFrame, path: str) -> None:
@@ -183,8 +196,9 @@ PROFILE_PAIR_COLUMNS = ["mutual_count", "first_name_a", "last_name_a", "address_
                         "first_name_b", "last_name_b", "address_b"]
 
 
-def _top_pair_profiles(spark: SparkSession, tables_dir: str, k: int, min_count: int) -> DataFrame:
-    counts = listing_pair_counts(_lines(spark, tables_dir))
+def _top_pair_profiles(spark: SparkSession, tables_dir: str, k: int, min_count: int,
+                       one_way: str = "own_list") -> DataFrame:
+    counts = listing_pair_counts(_lines(spark, tables_dir), one_way)
     if min_count > 0:
         counts = counts.where(F.col("mutual_count") >= min_count)
     ranked = top_k(counts, [F.desc("mutual_count"), F.least("user_a", "user_b"),
@@ -201,14 +215,19 @@ def _top_pair_profiles(spark: SparkSession, tables_dir: str, k: int, min_count:
             .select(*PROFILE_PAIR_COLUMNS, "user_a", "user_b"))
 
 
-def top_friend_pair_profiles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Top k pairs of the counting variant (zeros eligible), then both profiles."""
-    return _top_pair_profiles(spark, tables_dir, k, 0).select(*PROFILE_PAIR_COLUMNS)
+def top_friend_pair_profiles(spark: SparkSession, tables_dir: str, k: int = 10,
+                             one_way: str = "own_list") -> DataFrame:
+    """Top k pairs of the counting variant (zeros eligible), then both profiles.
+
+    ``one_way="drop"`` ranks only pairs that list each other.
+    """
+    return _top_pair_profiles(spark, tables_dir, k, 0, one_way).select(*PROFILE_PAIR_COLUMNS)
 
 
-def top_friend_pair_profiles_nonzero(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def top_friend_pair_profiles_nonzero(spark: SparkSession, tables_dir: str, k: int = 10,
+                                     one_way: str = "own_list") -> DataFrame:
     """As :func:`top_friend_pair_profiles`, pairs without a common friend removed first."""
-    return _top_pair_profiles(spark, tables_dir, k, 1).select(*PROFILE_PAIR_COLUMNS)
+    return _top_pair_profiles(spark, tables_dir, k, 1, one_way).select(*PROFILE_PAIR_COLUMNS)
 
 
 def write_profile_pairs_tsv(result: DataFrame, path: str) -> None:

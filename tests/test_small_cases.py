@@ -141,3 +141,13 @@ def test_empty_tables_and_large_k(spark, make_tables):
     assert reviews.top_rated_businesses(spark, d, k=100).count() == 0
     d2 = make_tables(friend_lists=ADJACENCY)
     assert friends.top_friend_pairs(spark, d2, k=100).count() == 6
+
+
+def test_counting_variant_options(spark, make_tables):
+    d = make_tables(friend_lists=ADJACENCY, profiles=PROFILES)
+    dropped = rows(friends.mutual_friend_counts(spark, d, one_way="drop"), "user_a", "user_b", "mutual_count")
+    assert dropped == [(1, 2, 2), (1, 3, 1), (1, 10, 1), (2, 3, 1), (10, 2, 1)]
+    numeric = rows(friends.mutual_friend_counts(spark, d, order="numeric"), "user_a", "user_b", "mutual_count")
+    assert (2, 10, 1) in numeric and (10, 2, 1) not in numeric
+    top = [tuple(r) for r in friends.top_friend_pair_profiles(spark, d, k=3, one_way="drop").collect()]
+    assert sorted(r[0] for r in top) == [1, 1, 2]
