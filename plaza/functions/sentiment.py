@@ -77,11 +77,11 @@ def label_of(polarity: Column, positive: str = "Positive", negative: str = "Nega
 def lexicon_map(lexicon: DataFrame) -> Column | None:
     """The lexicon as a map literal, or None when it is too large to inline.
 
-    The word count is checked before anything reaches the driver.
+    At most one word past the limit is fetched to the driver.
     """
-    if lexicon.limit(INLINE_LEXICON_MAX_WORDS + 1).count() > INLINE_LEXICON_MAX_WORDS:
+    pairs = lexicon.select("word", "weight").limit(INLINE_LEXICON_MAX_WORDS + 1).collect()
+    if len(pairs) > INLINE_LEXICON_MAX_WORDS:
         return None
-    pairs = lexicon.select("word", "weight").collect()
     if not pairs:
         return F.create_map().cast("map<string,int>")
     return F.create_map(*[F.lit(x) for row in pairs for x in (row["word"], int(row["weight"]))])

@@ -34,10 +34,12 @@ INLINE_TERMS_MAX = 10_000
 
 
 def lowered_terms(terms: DataFrame) -> Column:
-    """The tracked terms, lower-cased, as a literal array (size checked first)."""
-    if terms.limit(INLINE_TERMS_MAX + 1).count() > INLINE_TERMS_MAX:
+    """The tracked terms, lower-cased, as a literal array (at most one term
+    past the limit is fetched to the driver)."""
+    rows = terms.select("term").limit(INLINE_TERMS_MAX + 1).collect()
+    if len(rows) > INLINE_TERMS_MAX:
         raise ValueError(f"more than {INLINE_TERMS_MAX} tracked terms; split the term list")
-    values = sorted({row["term"].lower() for row in terms.select("term").collect()})
+    values = sorted({row["term"].lower() for row in rows})
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
