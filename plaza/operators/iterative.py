@@ -200,27 +200,36 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
     "Distributed k-Core Decomposition", 2013): every estimate starts at the
     degree and becomes the h-index of the neighbours' estimates, capped by
-    its own, until no estimate changes.
+    its own, until no estimate changes. A round recomputes only the
+    neighbours of nodes whose estimate changed in the round before, so late
+    rounds touch a small frontier of the graph.
     """
+    inputs = RoundTables(edges.sparkSession, "cores-input")
     rounds = RoundTables(edges.sparkSession, "cores")
-    edges = rounds.keep(edges.select("user_id", "friend_id"))
+    edges = inputs.keep(edges.select("user_id", "friend_id"))
     est = rounds.keep(edges.groupBy("user_id").agg(F.count("*").alias("core")))
+    changed = est.select("user_id")
     for _ in range(max_rounds):
-        capped = (edges.join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")), "friend_id")
+        affected = (edges.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id")
+                    .select("user_id").distinct())
+        capped = (edges.join(affected, "user_id", "left_semi")
+                  .join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")), "friend_id")
                   .join(est, "user_id")
                   .select("user_id", F.least("v", "core").alias("v")))
-        # The old estimate rides along, so spotting a change is a scan of this
-        # round's table, not another join.
+        # The old estimate rides along, so the next frontier is a scan of
+        # this round's table, not another join.
         new = rounds.keep(est.join(_h_index(capped), "user_id", "left").select(
-            "user_id", F.least("core", F.coalesce("h", F.lit(0))).alias("core"),
+            "user_id", F.least("core", F.coalesce("h", F.col("core"))).alias("core"),
             F.col("core").alias("old")))
-        changed = new.where(F.col("core") != F.col("old")).limit(1).count()
+        changed = new.where(F.col("core") != F.col("old")).select("user_id")
         est = new.select("user_id", "core")
-        if changed == 0:
+        rounds.release(keep_last=1)
+        if changed.isEmpty():
             break
     result = rounds.keep(nodes.select("user_id").distinct().join(est, "user_id", "left")
                          .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
     rounds.release(keep_last=1)
+    inputs.release(keep_last=0)
     return result
 
 
