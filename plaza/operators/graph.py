@@ -7,9 +7,11 @@ expressed as joins and aggregations keyed by ids or id pairs.
 Common-friend counting avoids shipping whole friend lists: for a pair (a, b)
 the end with fewer members is the *pivot*; its members are joined to the pair
 and each is checked against the other end's members by a semi-join on the
-composite key (other, w). Work per pair is min(|S(a)|, |S(b)|), so a user
-with millions of friends costs little unless paired with another such user,
-and no group of members is ever paired with itself.
+composite key (other, w). Work per pair is min(|S(a)|, |S(b)|); summed over
+the pairs of a graph with m edges that is O(m^1.5) (Chiba and Nishizeki,
+"Arboricity and Subgraph Listing Algorithms", 1985), whatever the degree
+skew. A user with millions of friends pivots only for pairs with an even
+larger user, and no group of members is ever paired with itself.
 """
 
 from __future__ import annotations
