@@ -128,12 +128,13 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     weighted = inputs.keep(
         links.join(links.groupBy("user_id").agg(F.count("*").alias("out")), "user_id")
         .select("user_id", "friend_id", (1.0 / F.col("out")).alias("w")))
-    has_out = weighted.select("user_id").distinct()
+    # Nodes without out-links, found once; each round only sums their rank.
+    sinks = inputs.keep(nodes.join(weighted.select("user_id").distinct(), "user_id", "left_anti"))
     ranks = nodes.select("user_id", F.lit(1.0 / n).alias("rank"))
     cached = []
     for round_no in range(1, max_rounds + 1):
         dangling = F.coalesce(
-            ranks.join(has_out, "user_id", "left_anti").agg(F.sum("rank")).scalar(), F.lit(0.0))
+            ranks.join(sinks, "user_id", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
         contrib = (weighted.join(ranks, "user_id")
                    .groupBy(F.col("friend_id").alias("user_id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
