@@ -151,3 +151,18 @@ def test_counting_variant_options(spark, make_tables):
     assert (2, 10, 1) in numeric and (10, 2, 1) not in numeric
     top = [tuple(r) for r in friends.top_friend_pair_profiles(spark, d, k=3, one_way="drop").collect()]
     assert sorted(r[0] for r in top) == [1, 1, 2]
+
+
+def test_pair_helpers(spark, make_tables):
+    from plaza.operators import graph
+    from plaza.sources import adjacency
+    from plaza.sources.tables import read_table
+
+    d = make_tables(friend_lists=[(10, "2"), (2, "10,3")])
+    listed = adjacency.listings(read_table(spark, d, "friend_lists"))
+    numeric = rows(graph.friend_pairs(listed, "numeric"), "user_a", "user_b")
+    text = rows(graph.friend_pairs(listed, "text"), "user_a", "user_b")
+    assert numeric == [(2, 3), (2, 10), (2, 10)]
+    assert text == [(2, 3), (10, 2), (10, 2)]
+    wanted = spark.createDataFrame([(2, 10), (5, 6)], "user_a bigint, user_b bigint")
+    assert rows(graph.select_pairs(graph.two_way_edges(listed), wanted), "user_a", "user_b") == [(2, 10)]
