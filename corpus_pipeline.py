@@ -41,9 +41,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents without an id stay, since no group can be named by them.
     """
-    kept = (simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct())
-    named = docs.select(*COLUMNS).dropDuplicates(["doc_id"]).where("doc_id is not null")
-    return named.join(kept, "doc_id", "left_semi").unionByName(docs.select(*COLUMNS).where("doc_id is null"))
+    docs = docs.select(*COLUMNS)
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

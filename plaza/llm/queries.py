@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaza.llm import bpe_reuse, inputs, licenses, line_dedup, packing, quality, sharding, simhash, toxicity
+from plaza.llm import bpe_reuse, exact_topk, inputs, licenses, line_dedup, neighbours, packing, quality, sharding, simhash, toxicity
 
 # Shards that the corpus is taken to be stored in, by checksum of the text.
 OLD_SHARDS = 6
@@ -26,6 +26,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth vector."""
+    return neighbours.nearest_neighbours(inputs.read_embeddings(spark, tables_dir), "id % 20 = 0", k=20)
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best integer inner products for every hundredth vector."""
+    return exact_topk.exact_top_k(inputs.read_embeddings(spark, tables_dir), "id % 100 = 0", k=10)
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in every document.
 

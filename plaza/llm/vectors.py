@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,27 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
             .select(F.element_at("ids", 1).alias("node"), "v", "ids"))
 
 
+def nearest_ids(asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` best rows for every query.
+
+    ``asked`` has (query_id, node) with the node of the query's own vector,
+    ``found`` (query, ids, score) with the k + 1 best nodes of each such node at
+    least. Ties go to smaller ids; a query is never its own result.
+    """
+    entry = F.transform("ids", lambda i: F.struct((-F.col("score")).alias("s"), i.alias("id")))
+    best = (found.groupBy("query").agg(F.flatten(F.collect_list(entry)).alias("all"))
+            .select(F.col("query").alias("node"), F.slice(F.array_sort("all"), 1, k + 1).alias("best")))
+    ranked = asked.join(best, "node").select("query_id", F.posexplode(F.slice(
+        F.filter("best", lambda e: e["id"] != F.col("query_id")), 1, k)).alias("place", "e"))
+    return ranked.select("query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("e.id").alias("vec_id"),
+                         (-F.col("e.s")).alias("score"))
+
+
+def inner_product(a: str, b: str, kind: str) -> Column:
+    """Inner product of two array columns whose components have type ``kind``."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast(kind), lambda total, x: total + x)
+
+
 def matrix(column: pa.Array, dtype=np.float64) -> np.ndarray:
     """A list column of equally long vectors as rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):
