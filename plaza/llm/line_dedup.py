@@ -22,6 +22,8 @@ from plaza.session import RoundTables
 MIN_CHARS = 60
 LONG_LINE = 100
 CUT_EVERY = 3
+# Words of the bitmap of repeated hashes: one megabyte, whatever the corpus.
+BITMAP_WORDS = 1 << 17
 # A chunk is kept as one number: first line times this, plus number of lines.
 _LINES = 1 << 31
 
@@ -56,6 +58,22 @@ def _chunk_text(lines: Column, chunk: Column) -> Column:
     return F.array_join(F.slice(lines, start + 1, (chunk % _LINES).cast("int")), "\n")
 
 
+def _bit(hashed: Column) -> tuple[Column, Column]:
+    """Word of the bitmap and the mask of the hash's bit in it."""
+    bit = F.pmod(hashed, F.lit(64 * BITMAP_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    return F.floor(bit / 64).cast("int"), mask
+
+
+def _bitmap(hashes: DataFrame) -> Column:
+    """Bitmap of a column ``hash`` as one array value."""
+    word, mask = _bit(F.col("hash"))
+    filled = hashes.groupBy(word.cast("long").alias("id")).agg(F.bit_or(mask).alias("bits"))
+    every = hashes.sparkSession.range(BITMAP_WORDS).join(filled, "id", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    return every.agg(ordered.alias("words")).select(F.transform("words", lambda w: w["bits"]).alias("words")).scalar()
+
+
 def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated chunks cut out of the text column.
 
@@ -73,8 +91,11 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str =
               .where(F.length("c.text") >= MIN_CHARS))
     found = tables.keep(pieces.select("doc", "c.chunk", F.xxhash64("c.text").alias("hash")).distinct())
     repeated = tables.keep(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    # The texts of repeated chunks, grouped by their bytes.
+    # The texts of repeated chunks, grouped by their bytes. The bitmap drops most
+    # other texts before they are shuffled to the join that drops the rest.
+    word, mask = _bit(F.col("hash"))
     same = tables.keep(pieces.select("doc", "c.chunk", "c.text", F.xxhash64("c.text").alias("hash"))
+                       .where(F.get(_bitmap(repeated), word).bitwiseAND(mask) != 0)
                        .join(repeated, "hash", "left_semi").distinct())
     first = tables.keep(same.groupBy("hash", "text").agg(F.min(F.struct("doc", "chunk")).alias("first")))
     later = (same.join(first, ["hash", "text"]).where(F.struct("doc", "chunk") != F.col("first"))
