@@ -21,8 +21,6 @@ from plaza.functions.text import TOKEN_PATTERN
 
 # Words that flip the weight of the token right after them.
 NEGATIONS = ["not", "no", "never"]
-# Lexicons up to this many words are inlined as a map literal.
-INLINE_LEXICON_MAX_WORDS = 10_000
 
 
 def polarity_tokens(text: Column) -> Column:
@@ -74,39 +72,9 @@ def label_of(polarity: Column, positive: str = "Positive", negative: str = "Nega
             .otherwise(F.lit(neutral)))
 
 
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a map literal, or None when it is too large to inline.
-
-    At most one word past the limit is fetched to the driver.
-    """
-    pairs = lexicon.select("word", "weight").limit(INLINE_LEXICON_MAX_WORDS + 1).collect()
-    if len(pairs) > INLINE_LEXICON_MAX_WORDS:
-        return None
+def lexicon_map(lexicon: DataFrame) -> Column:
+    """The lexicon, a short fixed word list, as a map literal."""
+    pairs = lexicon.select("word", "weight").collect()
     if not pairs:
         return F.create_map().cast("map<string,int>")
     return F.create_map(*[F.lit(x) for row in pairs for x in (row["word"], int(row["weight"]))])
-
-
-def with_polarity(df: DataFrame, text_col: str, key_cols: list[str],
-                  lexicon: DataFrame, out_col: str = "polarity") -> DataFrame:
-    """Add the polarity of ``text_col``; ``key_cols`` must identify a row.
-
-    Rows with null text get a null polarity.
-    """
-    inline = lexicon_map(lexicon)
-    if inline is not None:
-        return with_map_polarity(df, text_col, inline, out_col)
-    # Large lexicon: explode tokens with the token before each, join, re-aggregate.
-    toks = polarity_tokens(F.col(text_col))
-    prev = F.concat(F.array(F.lit("")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    exploded = df.select(*key_cols, F.explode(F.arrays_zip(toks.alias("tok"), prev.alias("prev"))).alias("t"))
-    matched = (exploded.join(lexicon.select(F.col("word").alias("tok_word"), "weight"),
-                             F.col("t.tok") == F.col("tok_word"))
-               .select(*key_cols, F.when(F.col("t.prev").isin(*NEGATIONS), -F.col("weight"))
-                       .otherwise(F.col("weight")).alias("w")))
-    agg = matched.groupBy(*key_cols).agg(F.sum("w").alias("_sum"), F.count("*").alias("_hits"))
-    pol = F.when(F.col(text_col).isNull(), F.lit(None).cast("double")).when(
-        F.coalesce(F.col("_hits"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
-        F.col("_sum").cast("double") / (F.lit(100.0) * F.col("_hits")))
-    return (df.join(agg, key_cols, "left").withColumn(out_col, pol)
-            .drop("_sum", "_hits"))

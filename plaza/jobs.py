@@ -39,7 +39,7 @@ FRIEND_JOBS: dict[str, Job] = {
     "k_core_numbers": friends.k_core_numbers,
     "approx_two_hop_reach": friends.approx_two_hop_reach,
     "friend_list_drop_counts": friends.friend_list_drop_counts,
-    "approx_similar_users": friends.approx_similar_users,
+    "shared_friend_circles": friends.shared_friend_circles,
 }
 
 REVIEW_JOBS: dict[str, Job] = {
@@ -71,6 +71,7 @@ REVIEW_JOBS: dict[str, Job] = {
     "business_recommendations": learning.business_recommendations,
     "review_quarantine": reviews.review_quarantine,
     "business_quarantine": reviews.business_quarantine,
+    "review_activity_by_business_hour": reviews.review_activity_by_business_hour,
 }
 
 FEED_JOBS: dict[str, Job] = {

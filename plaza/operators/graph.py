@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plaza.session import RoundTables
+
 
 def two_way_edges(listed: DataFrame) -> DataFrame:
     """Pairs ``user_a < user_b`` where each lists the other.
@@ -62,7 +64,8 @@ def member_counts(members: DataFrame, name: str = "n") -> DataFrame:
 
 
 def _pivoted(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    counts = member_counts(members)
+    # Read back from a table, so that the join can be split where a user is popular.
+    counts = RoundTables(members.sparkSession, "degrees").keep(member_counts(members))
     a = counts.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a"))
     b = counts.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b"))
     n_a = F.coalesce("n_a", F.lit(0))

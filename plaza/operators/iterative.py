@@ -14,6 +14,8 @@ undirected edge; nodes are ``(user_id)`` rows.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
                       .unionByName(low.select(F.col("user_id").alias("a"), F.col("m").alias("b"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_id, component_id)``: the smallest id of each node's component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -65,7 +67,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     rounds = RoundTables(edges.sparkSession, "components")
     current = rounds.keep(edges.select("user_id", "friend_id").distinct())
     before = _checksum(current)
-    for _ in range(max_rounds):
+    while True:
         current = rounds.keep(_small_star(_large_star(current)))
         after = _checksum(current)
         rounds.release(keep_last=1)
@@ -108,17 +110,16 @@ def bfs_hops(edges: DataFrame, source: int, max_hops: int | None = None) -> Data
     return result
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-6,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
+             tol: float = 1e-6) -> DataFrame:
     """``(user_id, rank)``: PageRank over directed ``links`` (user_id -> friend_id).
 
     Rank of nodes without out-links is spread evenly over all nodes; that
     mass is a scalar subquery of the round's plan. Every few rounds the ranks
     are written as a table (cutting the lineage) and compared with the round
     before; the loop stops when no rank changed by more than ``tol`` relative
-    to itself over those rounds. The error shrinks by ``damping`` per round,
-    so the error left is about ``tol * damping^5 / (1 - damping^5)``, below
-    ``tol``.
+    to itself in that round. The change shrinks by ``damping`` per round, so
+    the error left is about ``tol * damping / (1 - damping)``.
     """
     spark = nodes.sparkSession
     inputs = RoundTables(spark, "pagerank-inputs")
@@ -132,7 +133,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     sinks = inputs.keep(nodes.join(weighted.select("user_id").distinct(), "user_id", "left_anti"))
     ranks = nodes.select("user_id", F.lit(1.0 / n).alias("rank"))
     cached = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         dangling = F.coalesce(
             ranks.join(sinks, "user_id", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
         contrib = (weighted.join(ranks, "user_id")
@@ -141,7 +142,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         new = (nodes.join(contrib, "user_id", "left")
                .select("user_id", (base + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        if round_no % CHECKPOINT_EVERY != 0 and round_no != max_rounds:
+        if round_no % CHECKPOINT_EVERY != 0:
             new = new.persist()
             cached.append(new)
             ranks = new
@@ -154,7 +155,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
         cached = []
         rounds.release(keep_last=1)
         ranks = new
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
     inputs.release(keep_last=0)
     return ranks
@@ -195,7 +196,7 @@ def _h_index(values: DataFrame) -> DataFrame:
             .groupBy("user_id").agg(F.max(F.least("v", "at_least")).alias("h")))
 
 
-def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(user_id, core)``: k-core number of every node (0 without edges).
 
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
@@ -210,7 +211,7 @@ def core_numbers(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) ->
     edges = inputs.keep(edges.select("user_id", "friend_id"))
     est = rounds.keep(edges.groupBy("user_id").agg(F.count("*").alias("core")))
     changed = est.select("user_id")
-    for _ in range(max_rounds):
+    while True:
         affected = (edges.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id")
                     .select("user_id").distinct())
         capped = (edges.join(affected, "user_id", "left_semi")

@@ -56,9 +56,9 @@ def split_into_sentences(df: DataFrame, key_cols: list[str], text_col: str = "te
              .withColumn("sentence_index", F.col("sentence_index").cast("bigint"))
 
 
-def label_sentences(sentence_rows: DataFrame, key_cols: list[str], lexicon: DataFrame) -> DataFrame:
+def label_sentences(sentence_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add lexicon ``polarity`` and the ``label`` of its sign to sentence rows."""
-    scored = sentiment.with_polarity(sentence_rows, "sentence", [*key_cols, "sentence_index"], lexicon)
+    scored = sentiment.with_map_polarity(sentence_rows, "sentence", sentiment.lexicon_map(lexicon))
     return scored.withColumn("label", sentiment.label_of(F.col("polarity")))
 
 
@@ -66,13 +66,15 @@ def sentence_sentiment_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sentence of every stored post, with polarity and label."""
     posts = _posts(spark, tables_dir, "text").where(F.col("text").isNotNull())
     rows = split_into_sentences(posts, ["post_id"])
-    return label_sentences(rows, ["post_id"], _lexicon(spark, tables_dir)).select(
+    return label_sentences(rows, _lexicon(spark, tables_dir)).select(
         "post_id", "sentence_index", "sentence", "polarity", "label")
 
 
 def _post_polarity(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    posts = _posts(spark, tables_dir, "text", *columns).where(F.col("text").isNotNull())
-    return sentiment.with_polarity(posts, "text", ["post_id"], _lexicon(spark, tables_dir))
+    # Copies are identical, so they are scored first and the text stays out of the shuffle.
+    posts = read_table(spark, tables_dir, "posts").where(F.col("text").isNotNull())
+    scored = sentiment.with_map_polarity(posts, "text", sentiment.lexicon_map(_lexicon(spark, tables_dir)))
+    return scored.select("post_id", *columns, "polarity").distinct()
 
 
 # --- languages, authors ------------------------------------------------------
@@ -105,9 +107,8 @@ def author_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- hashtags ----------------------------------------------------------------
 
 def _post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    posts = _posts(spark, tables_dir, "created_at", "text")
-    return posts.select("post_id", "created_at",
-                        F.explode(F.array_distinct(hashtags(F.col("text")))).alias("hashtag"))
+    posts = read_table(spark, tables_dir, "posts")
+    return posts.select("post_id", "created_at", F.explode(hashtags(F.col("text"))).alias("hashtag")).distinct()
 
 
 def top_hashtags_per_hour(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -7,22 +7,18 @@ friends).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaza.operators import graph
 from plaza.operators.ranking import top_k, top_k_per_group
-from plaza.session import scratch_path
+from plaza.session import RoundTables, scratch_path
 from plaza.sources import adjacency
 from plaza.sources.reviews import profile_fields
 from plaza.sources.tables import read_table
 from plaza.sources.text_files import (list_text, pair_key, read_key_values, tab_lines,
                                       write_csv, write_lines, write_sorted_lines)
 
-# Requested pair lists up to this size are broadcast to the two-way pairs.
-BROADCAST_PAIRS_MAX = 100_000
-
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "friend_lists")
@@ -57,9 +53,8 @@ def run_read_friend_lists(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 def _requested_pairs(spark: SparkSession, pairs) -> DataFrame:
     rows = [(int(a), int(b)) for a, b in pairs if int(a) != int(b)]
-    df = spark.createDataFrame(rows, "x bigint, y bigint").select(
+    return spark.createDataFrame(rows, "x bigint, y bigint").select(
         F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b")).distinct()
-    return F.broadcast(df) if len(rows) <= BROADCAST_PAIRS_MAX else df
 
 
 def mutual_friends_for_pairs(spark: SparkSession, tables_dir: str, pairs=None) -> DataFrame:
@@ -349,8 +344,8 @@ def write_adjacency_lines(result: DataFrame, path: str) -> None:
 
 def _two_way(lines: DataFrame):
     """Two-way edges and both their directions. The edges feed several
-    branches of a job (pairs, members, degrees), so they are persisted once."""
-    edges = graph.two_way_edges(adjacency.listings(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    branches of a job (pairs, members, degrees), so they are written once."""
+    edges = RoundTables(lines.sparkSession, "two-way").keep(graph.two_way_edges(adjacency.listings(lines)))
     nbrs = graph.neighbors(edges)
     return edges, nbrs
 
@@ -456,10 +451,19 @@ def friend_list_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adjacency.drop_counts(_lines(spark, tables_dir))
 
 
-def approx_similar_users(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Pairs of users (friends or not) whose two-way circles N overlap with a
-    Jaccard ratio of at least ``threshold``, found by MinHash banding and
-    checked exactly."""
-    from plaza.operators.similarity import similar_pairs
-    _, nbrs = _two_way(_lines(spark, tables_dir))
-    return similar_pairs(nbrs, threshold)
+def shared_friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-way circles that at least two users have in common to the last
+    friend, a sign of duplicate or made-up accounts.
+
+    Lines that arrived later (``friend_list_updates``) add to the stored ones.
+    A circle is known by its size and two seeded hashes over its members, so no
+    list is gathered and popular users cost no more than a sum.
+    """
+    lines = _lines(spark, tables_dir).unionByName(read_table(spark, tables_dir, "friend_list_updates"))
+    nbrs = graph.neighbors(graph.two_way_edges(adjacency.listings(lines)))
+    circles = nbrs.groupBy("user_id").agg(
+        F.count("*").alias("friends"), F.bit_xor(F.xxhash64(F.lit(1), "friend_id")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit(2), "friend_id")).alias("h2"))
+    return (circles.groupBy("friends", "h1", "h2")
+            .agg(F.min("user_id").alias("first_user_id"), F.count("*").alias("users")).where("users > 1")
+            .select("first_user_id", "users", "friends"))

@@ -7,7 +7,6 @@ so a run is reproducible whatever the partitioning.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -19,6 +18,7 @@ from plaza.functions.sentiment import NEGATIONS, polarity_tokens
 from plaza.operators.ranking import top_k_per_group
 from plaza.plans.feed import majority_labels, unique_posts
 from plaza.plans.reviews import details_one_row
+from plaza.session import RoundTables
 from plaza.sources.reviews import REVIEW_COLUMNS, rated_reviews
 from plaza.sources.tables import read_table
 
@@ -92,23 +92,21 @@ def fit_rating_biases(train: DataFrame, reg: float = 5.0, rounds: int = 3):
 
     Alternating least squares on the two bias terms, each round two keyed
     aggregations; returns ``(mean, business_bias, user_bias)`` with the mean
-    as a one-row DataFrame.
+    as a one-row DataFrame. Each round's biases are read back from a table, so
+    that joins to them can be split where a business is popular.
     """
+    tables = RoundTables(train.sparkSession, "rating-biases")
     mean = train.agg(F.avg("stars").alias("mu"))
     mu = mean.scalar()
     user_bias = train.select("user_id").distinct().select("user_id", F.lit(0.0).alias("bu"))
     business_bias = None
     for _ in range(rounds):
-        business_bias = (train.join(user_bias, "user_id", "left")
-                         .groupBy("business_id")
-                         .agg((F.sum(F.col("stars") - mu - F.coalesce("bu", F.lit(0.0)))
-                               / (F.count("*") + reg)).alias("bb")))
-        user_bias = (train.join(business_bias, "business_id", "left")
-                     .groupBy("user_id")
-                     .agg((F.sum(F.col("stars") - mu - F.coalesce("bb", F.lit(0.0)))
-                           / (F.count("*") + reg)).alias("bu")))
-        business_bias = business_bias.cache()
-        user_bias = user_bias.cache()
+        business_bias = tables.keep(
+            train.join(user_bias, "user_id", "left").groupBy("business_id")
+            .agg((F.sum(F.col("stars") - mu - F.coalesce("bu", F.lit(0.0))) / (F.count("*") + reg)).alias("bb")))
+        user_bias = tables.keep(
+            train.join(business_bias, "business_id", "left").groupBy("user_id")
+            .agg((F.sum(F.col("stars") - mu - F.coalesce("bb", F.lit(0.0))) / (F.count("*") + reg)).alias("bu")))
     return mean, business_bias, user_bias
 
 
@@ -128,9 +126,9 @@ def star_rating_prediction(spark: SparkSession, tables_dir: str, seed: int = 11)
     nine tenths only.
     """
     # The rows feed every round of the fit and the held-out predictions: computed once.
-    rows = (rated_reviews(read_table(spark, tables_dir, "reviews")).distinct()
-            .withColumn("held_out", held_out(REVIEW_COLUMNS, seed, 10))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = RoundTables(spark, "rated-reviews").keep(
+        rated_reviews(read_table(spark, tables_dir, "reviews")).distinct()
+        .withColumn("held_out", held_out(REVIEW_COLUMNS, seed, 10)))
     mean, bb, bu = fit_rating_biases(rows.where(~F.col("held_out")).drop("held_out"))
     test = rows.where(F.col("held_out")).select(*REVIEW_COLUMNS)
     return predict_stars(test, mean, bb, bu).select(*REVIEW_COLUMNS, "predicted")
@@ -138,37 +136,40 @@ def star_rating_prediction(spark: SparkSession, tables_dir: str, seed: int = 11)
 
 # --- recommendations ---------------------------------------------------------
 
-def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10,
-                             top_categories: int = 3) -> DataFrame:
+def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Up to k unreviewed businesses per reviewer, ranked by predicted stars.
 
     The model (mean, business and reviewer biases) learns from all distinct
-    rated rows. Candidates come from the reviewer's ``top_categories`` most
-    reviewed categories: for a reviewer who reviewed r businesses of a
-    category, that category's best k + r businesses are enough to leave k
-    unreviewed ones, so each reviewer is joined to a number of candidates
-    bounded by their own activity, never to a whole catalogue.
+    rated rows. Candidates come from all categories of the businesses that the
+    reviewer reviewed; where these have no category, from all businesses. For a
+    reviewer who reviewed r businesses of a category, that category's best
+    k + r businesses are enough to leave k unreviewed ones, so each reviewer is
+    joined to a number of candidates bounded by their own activity, never to a
+    whole catalogue.
     """
     all_reviews = read_table(spark, tables_dir, "reviews")
-    rows = rated_reviews(all_reviews).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    rows = RoundTables(spark, "rated-reviews").keep(rated_reviews(all_reviews).distinct())
     mean, bb, bu = fit_rating_biases(rows)
-    cats = (details_one_row(read_table(spark, tables_dir, "businesses"))
-            .select("business_id", F.explode(F.array_distinct(category_list(F.col("categories"))))
-                    .alias("category")))
+    details = details_one_row(read_table(spark, tables_dir, "businesses"))
+    cats = details.select("business_id", F.explode(F.array_distinct(category_list(F.col("categories"))))
+                          .alias("category"))
     # Any review row counts as reviewed, rated or not.
     reviewed = all_reviews.select("user_id", "business_id").distinct()
     affinity = (reviewed.join(cats, "business_id").groupBy("user_id", "category")
                 .agg(F.count("*").alias("seen")))
+    # The null category holds every business.
+    without = (reviewed.join(affinity, "user_id", "left_anti").groupBy("user_id").agg(F.count("*").alias("seen"))
+               .select("user_id", F.lit(None).cast("string").alias("category"), "seen"))
+    affinity = RoundTables(spark, "reviewer-categories").keep(affinity.unionByName(without))
+    cats = cats.unionByName(details.select("business_id", F.lit(None).cast("string").alias("category")))
     # No reviewer needs more of a category's ranking than this depth.
     depth = int(affinity.agg(F.max("seen")).first()[0] or 0) + k
     ranked = top_k_per_group(cats.join(bb, "business_id", "left")
                              .withColumn("bb", F.coalesce("bb", F.lit(0.0))),
                              ["category"], [F.desc("bb"), F.asc("business_id")], depth, "pos")
-    favourite = top_k_per_group(affinity, ["user_id"], [F.desc("seen"), F.asc("category")],
-                                top_categories, "fav")
-    wanted = favourite.select("user_id", "category",
-                              F.explode(F.sequence(F.lit(1), F.col("seen") + k)).alias("pos"))
-    candidates = (wanted.join(ranked.withColumn("pos", F.col("pos").cast("int")), ["category", "pos"])
+    wanted = affinity.select("user_id", F.col("category").alias("wanted"),
+                             F.explode(F.sequence(F.lit(1), (F.col("seen") + k).cast("int"))).alias("place"))
+    candidates = (wanted.join(ranked, F.col("wanted").eqNullSafe(F.col("category")) & (F.col("place") == F.col("pos")))
                   .select("user_id", "business_id", "bb").distinct()
                   .join(reviewed, ["user_id", "business_id"], "left_anti"))
     scored = candidates.join(bu, "user_id", "left").withColumn(

@@ -215,7 +215,7 @@ def top_businesses_per_category(spark: SparkSession, tables_dir: str, k: int = 3
 def _ids_in_place_ignore_case(spark: SparkSession, tables_dir: str, place: str) -> DataFrame:
     return (_businesses(spark, tables_dir)
             .where(in_place_ignore_case(F.col("full_address"), place))
-            .select("business_id").distinct())
+            .select("business_id"))
 
 
 def top_rated_in_place(spark: SparkSession, tables_dir: str, place: str = "Palo Alto",
@@ -305,13 +305,11 @@ def write_ratings_lines(result: DataFrame, path: str) -> None:
 
 
 def _user_avg_in_place(rated: DataFrame, businesses: DataFrame, place: str) -> DataFrame:
-    matching = businesses.where(in_place(F.col("full_address"), place)).select("business_id")
-    # Pre-aggregate reviews per (business, user) so repeated business rows
-    # multiply small partial sums rather than review rows.
-    partial = rated.groupBy("business_id", "user_id").agg(
-        F.sum("stars").alias("s"), F.count("*").alias("n"))
-    return (partial.join(matching, "business_id")
-            .groupBy("user_id").agg((F.sum("s") / F.sum("n")).alias("avg_stars")))
+    # A business counts once for each of its matching rows.
+    matching = (businesses.where(in_place(F.col("full_address"), place))
+                .groupBy("business_id").agg(F.count("*").alias("copies")))
+    return (rated.join(matching, "business_id").groupBy("user_id")
+            .agg((F.sum(F.col("stars") * F.col("copies")) / F.sum("copies")).alias("avg_stars")))
 
 
 def user_avg_rating_in_place(spark: SparkSession, tables_dir: str, place: str = "Palo Alto") -> DataFrame:
@@ -346,3 +344,13 @@ def review_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def business_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business rows set aside by :func:`read_businesses`, with the reason."""
     return quarantine_businesses(_businesses(spark, tables_dir))
+
+
+def review_activity_by_business_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews per business and UTC hour of submission, to see busy times and
+    bursts. An edited review counts at its first time; untimed ones are left out."""
+    times = (read_table(spark, tables_dir, "review_times").where("reviewed_at is not null")
+             .groupBy("review_id").agg(F.min("reviewed_at").alias("reviewed_at")))
+    return (_reviews(spark, tables_dir).select("business_id", "review_id").distinct().join(times, "review_id")
+            .groupBy("business_id", F.window("reviewed_at", "1 hour").start.alias("window_start"))
+            .agg(F.count("*").alias("reviews")))

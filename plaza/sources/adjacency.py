@@ -10,11 +10,11 @@ thousands of lines spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+# \z, not $: a final line break makes a token malformed.
+DIGITS = r"\A[0-9]+\z"
 
 
 def _tokens(friends: Column) -> Column:
@@ -29,21 +29,16 @@ def _is_bad_token(tok: Column) -> Column:
     return (tok != F.lit("")) & ~_is_valid_token(tok)
 
 
-def listings(lines: DataFrame, keep: bool = True) -> DataFrame:
+def listings(lines: DataFrame) -> DataFrame:
     """Distinct ``(user_id, friend_id)`` for every valid token on a user's lines.
 
     Self-listings are kept; callers drop them where a rule asks for v != u.
-    Graph jobs read the listings several times (both ends of a pair, both
-    directions), so by default the result is persisted to memory and disk:
-    the lines are parsed and shuffled once per job instead of once per use,
-    and a lost executor recomputes only its own partitions.
     """
     tok = lines.where(F.col("friends").isNotNull()).select(
         "user_id", F.explode(_tokens(F.col("friends"))).alias("tok"))
-    result = (tok.where(_is_valid_token(F.col("tok")))
-              .select("user_id", F.col("tok").try_cast("bigint").alias("friend_id"))
-              .distinct())
-    return result.persist(StorageLevel.MEMORY_AND_DISK) if keep else result
+    return (tok.where(_is_valid_token(F.col("tok")))
+            .select("user_id", F.col("tok").try_cast("bigint").alias("friend_id"))
+            .distinct())
 
 
 def line_owners(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ REVIEWS = T.StructType([
     T.StructField("stars", T.DoubleType(), True),
 ])
 
+REVIEW_TIMES = T.StructType([
+    T.StructField("review_id", T.StringType(), False),
+    T.StructField("reviewed_at", T.TimestampType(), True),
+])
+
 POSTS = T.StructType([
     T.StructField("post_id", T.LongType(), False),
     T.StructField("created_at", T.TimestampType(), False),
@@ -69,9 +74,11 @@ TRACKED_TERMS = T.StructType([
 
 TABLE_SCHEMAS = {
     "friend_lists": FRIEND_LISTS,
+    "friend_list_updates": FRIEND_LISTS,
     "profiles": PROFILES,
     "businesses": BUSINESSES,
     "reviews": REVIEWS,
+    "review_times": REVIEW_TIMES,
     "posts": POSTS,
     "topic_messages": TOPIC_MESSAGES,
     "post_labels": POST_LABELS,

@@ -26,30 +26,16 @@ from plaza.plans.feed import POST_COLUMNS, hour_start, split_into_sentences
 from plaza.session import scratch_path
 from plaza.sources.tables import read_table, read_table_stream
 from plaza.sources.topic import decoded_messages, quarantine_messages
-from plaza.streaming.sinks import (batch_folder, run_to_end, start_batch_sink,
+from plaza.streaming.sinks import (DEFAULT_INTERVAL, batch_folder, read_complete_table, run_to_end, start_batch_sink,
                                    start_complete_table, start_file_sink)
 
-# Tracked-term lists up to this size are inlined into the filter.
-INLINE_TERMS_MAX = 10_000
-
 
 def lowered_terms(terms: DataFrame) -> Column:
-    """The tracked terms, lower-cased, as a literal array (at most one term
-    past the limit is fetched to the driver)."""
-    rows = terms.select("term").limit(INLINE_TERMS_MAX + 1).collect()
-    if len(rows) > INLINE_TERMS_MAX:
-        raise ValueError(f"more than {INLINE_TERMS_MAX} tracked terms; split the term list")
-    values = sorted({row["term"].lower() for row in rows})
+    """The tracked terms, a short fixed list, lower-cased as a literal array."""
+    values = sorted({row["term"].lower() for row in terms.select("term").collect()})
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
-def _lexicon_map(lexicon: DataFrame) -> Column:
-    inline = sentiment.lexicon_map(lexicon)
-    if inline is None:
-        raise ValueError("lexicon too large to inline into a stream")
-    return inline
-
-
 # --- publishing tracked posts ------------------------------------------------
 
 def tracked_posts(posts: DataFrame, terms: Column, languages=("en",)) -> DataFrame:
@@ -62,9 +48,10 @@ def tracked_posts(posts: DataFrame, terms: Column, languages=("en",)) -> DataFra
 
 
 def start_ingest(posts: DataFrame, terms: Column, out: str, checkpoint: str,
-                 languages=("en",), fmt: str = "parquet", trigger: str | None = None,
+                 languages=("en",), fmt: str = "parquet", trigger: str | None = DEFAULT_INTERVAL,
                  options: dict[str, str] | None = None) -> StreamingQuery:
-    """Publish tracked posts. With ``fmt="kafka"`` the records carry the
+    """Publish tracked posts, every ten seconds unless told otherwise; without a
+    trigger, those there are, once. With ``fmt="kafka"`` the records carry the
     value only (give ``kafka.bootstrap.servers`` and ``topic`` in options);
     a folder sink also keeps the post id for auditing."""
     records = tracked_posts(posts, terms, languages)
@@ -81,7 +68,7 @@ def ingest_tracked_posts(spark: SparkSession, tables_dir: str, languages=("en",)
     base = scratch_path(spark, "ingest-tracked-posts")
     terms = lowered_terms(read_table(spark, tables_dir, "tracked_terms"))
     posts = read_table_stream(spark, tables_dir, "posts")
-    run_to_end(start_ingest(posts, terms, f"{base}/records", f"{base}/checkpoint", languages))
+    run_to_end(start_ingest(posts, terms, f"{base}/records", f"{base}/checkpoint", languages, trigger=None))
     return spark.read.parquet(f"{base}/records").select("post_id", "value")
 
 
@@ -126,8 +113,8 @@ def start_posts_per_hour(posts: DataFrame, out: str, checkpoint: str,
 
 
 def read_posts_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    posts = spark.read.parquet(f"{out}/posts")
-    authors = spark.read.parquet(f"{out}/authors")
+    posts = read_complete_table(spark, f"{out}/posts")
+    authors = read_complete_table(spark, f"{out}/authors")
     return posts.join(authors, "window_start", "full").select(
         "window_start", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
         F.coalesce("authors", F.lit(0)).cast("bigint").alias("authors"))
@@ -158,17 +145,20 @@ def approx_distinct_authors_hourly(spark: SparkSession, tables_dir: str) -> Data
     q = start_complete_table(approx_distinct_authors(read_table_stream(spark, tables_dir, "posts")),
                              f"{base}/out", f"{base}/checkpoint")
     run_to_end(q)
-    return spark.read.parquet(f"{base}/out")
+    return read_complete_table(spark, f"{base}/out")
 
 
-def _term_mentions(posts: DataFrame, terms: Column) -> DataFrame:
+def _term_mentions(posts: DataFrame, terms: Column, *columns: str) -> DataFrame:
+    """Each post once for each term it mentions. Copies are dropped after the
+    text has been read, so only ids, times and terms are kept in the state."""
     mentioned = F.array_intersect(F.array_distinct(tokens(F.col("text"))), terms)
-    return posts.select("*", F.explode(mentioned).alias("term"))
+    return (posts.select("post_id", "created_at", *columns, F.explode(mentioned).alias("term"))
+            .dropDuplicates(["post_id", "term"]))
 
 
 def hourly_term_counts(posts: DataFrame, terms: Column) -> DataFrame:
     """Distinct posts per (hour, lower-cased term) mentioning the term."""
-    mentions = _term_mentions(unique_post_stream(posts), terms)
+    mentions = _term_mentions(posts, terms)
     return mentions.groupBy(hour_start(), "term").agg(F.count("*").alias("posts"))
 
 
@@ -179,15 +169,14 @@ def tracked_term_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
     q = start_complete_table(hourly_term_counts(read_table_stream(spark, tables_dir, "posts"), terms),
                              f"{base}/out", f"{base}/checkpoint")
     run_to_end(q)
-    return spark.read.parquet(f"{base}/out")
+    return read_complete_table(spark, f"{base}/out")
 
 
 def hourly_term_sentiment(posts: DataFrame, terms: Column, lexicon: Column) -> DataFrame:
     """Positive, negative and neutral mentioning posts per (hour, term)."""
-    unique = unique_post_stream(posts).where(F.col("text").isNotNull())
-    scored = sentiment.with_map_polarity(unique, "text", lexicon)
+    scored = sentiment.with_map_polarity(posts.where(F.col("text").isNotNull()), "text", lexicon)
     p = F.col("polarity")
-    return (_term_mentions(scored, terms).groupBy(hour_start(), "term")
+    return (_term_mentions(scored, terms, "polarity").groupBy(hour_start(), "term")
             .agg(F.count_if(p > 0).alias("positive"), F.count_if(p < 0).alias("negative"),
                  F.count_if(p == 0).alias("neutral")))
 
@@ -196,12 +185,12 @@ def sentiment_by_term_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly sentiment counts per tracked term, computed as a stream."""
     base = scratch_path(spark, "term-sentiment")
     terms = lowered_terms(read_table(spark, tables_dir, "tracked_terms"))
-    lexicon = _lexicon_map(read_table(spark, tables_dir, "lexicon"))
+    lexicon = sentiment.lexicon_map(read_table(spark, tables_dir, "lexicon"))
     q = start_complete_table(
         hourly_term_sentiment(read_table_stream(spark, tables_dir, "posts"), terms, lexicon),
         f"{base}/out", f"{base}/checkpoint")
     run_to_end(q)
-    return spark.read.parquet(f"{base}/out")
+    return read_complete_table(spark, f"{base}/out")
 
 
 # --- sentence sentiment of topic records -------------------------------------
@@ -260,7 +249,7 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 def sentence_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled sentences of every topic record, computed as a stream."""
     base = scratch_path(spark, "sentence-sentiment")
-    lexicon = _lexicon_map(read_table(spark, tables_dir, "lexicon"))
+    lexicon = sentiment.lexicon_map(read_table(spark, tables_dir, "lexicon"))
     messages = read_table_stream(spark, tables_dir, "topic_messages")
     run_to_end(start_sentence_sentiment(messages, lexicon, f"{base}/out", f"{base}/checkpoint"))
     return read_batches(spark, f"{base}/out/sentences", SENTENCE_COLUMNS)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Flush interval of continuously running publishers.
@@ -46,16 +47,25 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 def start_complete_table(df: DataFrame, path: str, checkpoint: str,
                          trigger: str | None = None) -> StreamingQuery:
-    """Keep ``path`` equal to the complete result of a streaming aggregation.
+    """Write the complete result of a streaming aggregation after every batch.
 
-    Suited to results bounded by their keys (hours x terms), not by input.
+    Each batch gets a folder of its own, so readers always find a whole result
+    (:func:`read_complete_table`), also after a crash. Suited to results bounded
+    by their keys (hours x terms), not by input.
     """
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
     return start_batch_sink(df, handler, checkpoint, output_mode="complete", trigger=trigger)
 
 
+def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest result that :func:`start_complete_table` finished at ``path``."""
+    results = spark.read.parquet(path)
+    newest = results.select("batch_id").agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id").eqNullSafe(newest)).drop("batch_id")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()

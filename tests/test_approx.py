@@ -66,26 +66,12 @@ def test_star_quantiles(spark, data_root):
         assert r.p90_stars >= r.median_stars
 
 
-def test_similar_users_on_a_made_up_graph(spark, make_tables):
-    # Users 20-24 share the circle {1, 2, 3}; 25 shares {1, 2} and 26 {1, 2, 3, 4};
-    # users 1-4 are friends of everyone listed, and 30-39 each have a private circle.
-    circles = {20: [1, 2, 3], 21: [1, 2, 3], 22: [1, 2, 3], 23: [1, 2, 3], 24: [1, 2, 3],
-               25: [1, 2], 26: [1, 2, 3, 4]}
-    for u in range(30, 40):
-        circles[u] = [1, 100 + u, 200 + u]
-    lists = {}
-    for u, vs in circles.items():
-        for v in vs:
-            lists.setdefault(u, set()).add(v)
-            lists.setdefault(v, set()).add(u)
-    lines = [(u, ",".join(map(str, sorted(vs)))) for u, vs in lists.items()]
-    d = make_tables(friend_lists=lines)
-    from itertools import combinations
+def test_shared_circles_on_a_made_up_graph(spark, make_tables):
+    # Users 20-22 are friends with exactly 1 and 2, user 23 with 1, 2 and 3. A
+    # later line completes user 24's circle; user 25 lists 1 without an answer.
+    lines = [(20, "1,2"), (21, "2,1,1"), (22, "1"), (22, "2,"), (23, "1,2,3"), (24, "1"), (25, "1"),
+             (1, "20,21,22,23,24"), (2, "20,21,22,23,24"), (3, "23")]
+    d = make_tables(friend_lists=lines, friend_list_updates=[(24, "2")])
     from plaza.plans import friends as f
-    got = {(r.user_a, r.user_b): r.est_jaccard for r in f.approx_similar_users(spark, d).collect()}
-    n = brute.two_way(brute.listings(lines))
-    exact = {(a, b): len(n[a] & n[b]) / len(n[a] | n[b]) for a, b in combinations(sorted(n), 2)}
-    strong = {p for p, j in exact.items() if j >= 0.6}
-    assert len(strong) >= 20
-    assert len(strong & set(got)) >= 0.95 * len(strong)
-    assert all(exact[p] >= 0.4 and abs(got[p] - exact[p]) <= 0.1 for p in got)
+    got = f.shared_friend_circles(spark, d).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 2, 5), (20, 4, 2)]

@@ -45,7 +45,7 @@ def test_rules_match_plain_python(spark, batch):
     rows = [(i, t) for i, t in enumerate(batch)]
     df = spark.createDataFrame(rows, "id int, text string")
     lexicon = spark.createDataFrame(list(LEXICON.items()), "word string, weight int")
-    scored = sentiment.with_polarity(df, "text", ["id"], lexicon)
+    scored = sentiment.with_map_polarity(df, "text", sentiment.lexicon_map(lexicon))
     got = {r.id: r for r in scored.select("id", sentences(F.col("text")).alias("s"), tokens(F.col("text")).alias("t"),
                                           hashtags(F.col("text")).alias("h"), "polarity").collect()}
     for i, text in rows:
