@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from plaza.llm.byte_text import SpanHasher, WORD, text_runs, tokens
 from plaza.llm.inputs import bounded_sample
+from plaza.llm.vectors import matrix
 
 VOCABULARY = 1024
 FORMS, SHORT_WORDS = 64, 512
@@ -187,15 +188,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000) -
         "doc_id", max_labelled)
     rows = (docs.join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", document_vector(F.col("text"), words).alias("vector"))
-            .collect())
-    rows.sort(key=lambda r: (r["doc_id"], r["vector"]))
-    y = np.array([r["quality"] for r in rows], float)
+            .toArrow().sort_by("doc_id"))
+    y = rows["quality"].to_numpy().astype(float)
     mean, spread = np.zeros(DIMENSIONS), np.ones(DIMENSIONS)
     if len(rows) < 5 or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
         flat = (np.zeros((DIMENSIONS, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
         return QualityModel(words, mean, spread, flat, 1.0)
-    x = np.array([r["vector"] for r in rows])
+    x = matrix(rows["vector"])
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6
     x = (x - mean) / spread
     kept_back = np.arange(len(x)) % 5 == 4

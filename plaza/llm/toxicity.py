@@ -186,7 +186,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
     counted = docs.mapInArrow(_count_features(features, np.union1d(toxic_ids, other_ids)),
                               "feature int, n long, doc_id long, present array<int>").persist()
     totals = counted.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).collect()
-    sample = counted.where("feature is null").select("doc_id", "present").collect()
+    sample = counted.where("feature is null").select("doc_id", "present").toArrow().combine_chunks()
     counted.unpersist()
 
     everywhere, texts = np.zeros(len(features)), 0
@@ -195,20 +195,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
             texts = r["n"]
         else:
             everywhere[r["feature"]] = r["n"]
-    ids = np.array([r["doc_id"] for r in sample], np.int64)
+    ids = sample["doc_id"].to_numpy()
     is_toxic, unlabelled = np.isin(ids, toxic_ids), np.isin(ids, other_ids)
     if not is_toxic.any():
         return nothing
     prior = min(max(prior, 0.001), 0.5)
-    seen = np.zeros((len(sample), len(features)), np.float32)
-    for i, r in enumerate(sample):
-        seen[i, r["present"]] = 1
-    held, expected = seen[is_toxic].sum(axis=0), is_toxic.sum() * (everywhere + 1) / (texts + 1)
+    lists = sample["present"].combine_chunks()
+    at, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+    held = np.bincount(at[is_toxic[row]], minlength=len(features))
+    expected = is_toxic.sum() * (everywhere + 1) / (texts + 1)
     excess = (held - expected) / np.sqrt(expected + 1)
     excess[prior * held < min_precision * expected] = -1
     best = np.sort(np.argsort(-excess, kind="stable")[:max_features])
     best = best[excess[best] >= min_excess]
-    seen = seen[:, best]
+    place = np.full(len(features), -1)
+    place[best] = np.arange(len(best))
+    seen, chosen = np.zeros((len(ids), len(best))), place[at] >= 0
+    seen[row[chosen], place[at[chosen]]] = 1
     weights, bias = fit_non_negative_pu(seen[is_toxic], seen[unlabelled], prior)
     return ToxicityModel(features[best], weights, bias)
 
