@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plaza.functions.sentiment import lexicon_map
 from plaza.sources.schemas import POSTS, TOPIC_MESSAGES
 from plaza.streaming import feed_streams
-from plaza.streaming.sinks import run_to_end
+from plaza.streaming.sinks import read_complete_table, run_to_end
 
 T0 = dt.datetime(2026, 3, 2, 10, 0)
 
@@ -51,7 +51,7 @@ def test_hourly_counts_include_late_posts(spark, scratch):
     q = feed_streams.start_complete_table(
         feed_streams.hourly_term_counts(spark.readStream.schema(POSTS).parquet(src), terms), out, ck)
     run_to_end(q)
-    got = sorted((r.window_start.hour, r.term, r.posts) for r in spark.read.parquet(out).collect())
+    got = sorted((r.window_start.hour, r.term, r.posts) for r in read_complete_table(spark, out).collect())
     assert got == [(10, "vantro", 3), (11, "zelkit", 1)]
 
 
@@ -96,10 +96,10 @@ def test_ingest_publishes_each_delivery_once_across_restarts(spark, scratch):
     src, out, ck = f"{scratch}/posts", f"{scratch}/out", f"{scratch}/ck"
     terms = F.array(F.lit("vantro"))
     _append(spark, src, FIRST, POSTS)
-    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck))
-    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck))
+    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck, trigger=None))
+    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck, trigger=None))
     _append(spark, src, SECOND, POSTS)
-    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck))
+    run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck, trigger=None))
     got = sorted((r.post_id, bytes(r.value)) for r in spark.read.parquet(out).collect())
     assert got == [(1, b"vantro is good"), (2, b"Nothing here. #Vantro rocks"),
                    (2, b"Nothing here. #Vantro rocks"), (4, b"late vantro post")]
