@@ -2,7 +2,8 @@
 
 A text is cut between lines where a rolling hash over the two lines before the
 cut says so, and around long lines. The cuts depend on nearby lines alone, so
-a passage is cut alike wherever it stands. Chunks of at least ``MIN_CHARS``
+a passage is cut alike wherever it stands, from its first line on if a long line
+or the start of the text comes before it. Chunks of at least ``MIN_CHARS``
 characters that occur more than once in the corpus are found by hash, compared
 byte by byte, and removed but for their first occurrence.
 
@@ -39,8 +40,9 @@ def line_chunks(lines: Column) -> Column:
     def cut_before(features: Column) -> Callable[[Column], Column]:
         def test(i: Column) -> Column:
             one, two = F.get(features, i - 1), F.get(features, i - 2)
-            return ((i == 0) | one["long"] | F.get(features, i)["long"]
-                    | (F.pmod(F.xxhash64(one["hash"], two["hash"]), F.lit(CUT_EVERY)) == 0))
+            # A long line starts the hash anew, as the start of the text does.
+            rolling = F.xxhash64(one["hash"], F.when(~two["long"], two["hash"]))
+            return (i == 0) | one["long"] | F.get(features, i)["long"] | (F.pmod(rolling, F.lit(CUT_EVERY)) == 0)
         return test
 
     def chunks(features: Column) -> Column:

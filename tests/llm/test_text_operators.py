@@ -125,6 +125,19 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert texts[4] == "short line\nclean" and texts[5] == "short line\nclean too"
 
 
+def test_passages_of_short_lines_go_as_a_whole(spark):
+    rng = random.Random(3)
+
+    def words(count):
+        return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(count))
+
+    passage = "\n".join(words(10) for _ in range(6))
+    rows = [(i, f"{words(40)}\n{passage}\n{words(40)}") for i in range(20)]
+    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(table(spark, rows)).collect()}
+    assert texts[0] == rows[0][1]
+    assert all(texts[i] == t.replace(passage + "\n", "") for i, t in rows[1:])
+
+
 def test_license_phrases_and_passages(spark):
     rows = [(1, "Under the MIT-License, the mit license. Mit"), (2, "general public license " * 3), (3, "license mit"), (4, None),
             (5, "Notice: " + licenses.PASSAGES["mit"] + " (the Software)"), (6, "omit license")]
