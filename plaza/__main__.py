@@ -1,31 +1,60 @@
-"""Command line: ``python -m plaza <job> <tables_dir> [--out DIR] [--master URL]``.
+"""Command line: ``python -m plaza <job> <tables_dir> [options]``.
 
-Runs one job over the tables in ``tables_dir`` and writes its result as
-Parquet to ``--out`` (or shows the first rows).
+Runs one job over the tables in ``tables_dir`` and writes its result to
+``--out``, as Parquet, text lines or CSV, or shows the first rows. Parameters of
+the job are given as ``--param name=value``. A stream runs until it is stopped
+and keeps its records and checkpoint under ``--out``.
 """
 
 from __future__ import annotations
 
 import argparse
+import ast
 
-from plaza.jobs import JOBS
+from plaza.jobs import CSV_LAYOUTS, JOBS, STREAMS, TEXT_LAYOUTS
 from plaza.session import build_session
 
+LAYOUTS = {"text": TEXT_LAYOUTS, "csv": CSV_LAYOUTS}
+
+
+def parameter(text: str) -> tuple[str, object]:
+    """``name=value``; the value is a Python literal, or else plain text."""
+    name, found, value = text.partition("=")
+    if not found or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
+    try:
+        return name, ast.literal_eval(value)
+    except (ValueError, SyntaxError):
+        return name, value
+
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="plaza")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]), metavar="job")
     parser.add_argument("tables_dir")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here; the folder must not exist yet")
+    parser.add_argument("--layout", choices=["parquet", *LAYOUTS], default="parquet", help="how to write it")
+    parser.add_argument("--param", action="append", default=[], type=parameter, metavar="NAME=VALUE",
+                        help="parameter of the job, such as k=5 or pairs=[(1,2)]; may be repeated")
     parser.add_argument("--master", help="Spark master URL (default: from spark-submit)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     args = parser.parse_args(argv)
+    if args.layout != "parquet" and (not args.out or args.job not in LAYOUTS[args.layout]):
+        parser.error(f"layout {args.layout} needs --out and one of: {', '.join(sorted(LAYOUTS[args.layout]))}")
+    if args.job in STREAMS and not args.out:
+        parser.error("a stream needs --out")
+
     spark = build_session(app_name=f"plaza-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.tables_dir)
-    if args.out:
+    if args.job in STREAMS:
+        STREAMS[args.job](spark, args.tables_dir, args.out, **dict(args.param)).awaitTermination()
+        return
+    result = JOBS[args.job](spark, args.tables_dir, **dict(args.param))
+    if not args.out:
+        result.show(args.rows, truncate=False)
+    elif args.layout == "parquet":
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.rows, truncate=False)
+        LAYOUTS[args.layout][args.job](result, args.out)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,12 @@
-"""Catalogue of the jobs by name, for the command line and for tests."""
+"""Catalogue of the jobs by name, for the command line and for tests, with the
+streams that keep running and the text and CSV layouts of results."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from plaza.plans import feed, friends, learning, reviews
 from plaza.streaming import feed_streams
@@ -98,3 +100,37 @@ FEED_JOBS: dict[str, Job] = {
 }
 
 JOBS: dict[str, Job] = {**FRIEND_JOBS, **REVIEW_JOBS, **FEED_JOBS}
+
+# Streams that run until they are stopped: stream(spark, tables_dir, out, **params).
+STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+    "publish_tracked_posts": feed_streams.publish_tracked_posts,
+    "label_topic_sentences": feed_streams.label_topic_sentences,
+}
+
+# Writers of results as lines of text: write(result, path).
+TEXT_LAYOUTS: dict[str, Callable[[DataFrame, str], None]] = {
+    "read_friend_lists": friends.write_adjacency_lines,
+    "symmetrized_friend_lists": friends.write_adjacency_lines,
+    "mutual_friends_for_pairs": friends.write_mutual_friend_lines,
+    "mutual_friend_counts": friends.write_pair_count_lines,
+    "two_way_mutual_friend_counts": friends.write_pair_count_lines,
+    "top_friend_pairs": friends.write_top_friend_pairs,
+    "top_friend_pair_profiles": friends.write_profile_pairs_tsv,
+    "top_friend_pair_profiles_nonzero": friends.write_profile_pairs_tsv,
+    "top_rated_businesses": reviews.write_top_rated,
+    "most_reviewed_businesses": reviews.write_most_reviewed,
+    "ratings_in_place": reviews.write_ratings_lines,
+    "user_avg_rating_in_place": reviews.write_user_avg_lines,
+    "user_avg_rating_in_place_distinct": reviews.write_user_avg_lines,
+}
+
+# Writers of results as CSV without a header.
+CSV_LAYOUTS: dict[str, Callable[[DataFrame, str], None]] = {
+    "mutual_friend_counts": friends.write_pair_count_csv,
+    "two_way_mutual_friend_counts": friends.write_pair_count_csv,
+    "top_friend_pair_profiles": friends.write_profile_pairs_csv,
+    "top_friend_pair_profiles_nonzero": friends.write_profile_pairs_csv,
+    "most_reviewed_businesses_distinct": reviews.write_most_reviewed_distinct,
+    "user_avg_rating_in_place": reviews.write_user_avg_csv,
+    "user_avg_rating_in_place_distinct": reviews.write_user_avg_csv,
+}

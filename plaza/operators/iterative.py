@@ -8,6 +8,10 @@ back (:class:`plaza.session.RoundTables`), which cuts the lineage, so a lost
 executor costs at most one round; the folders are removed when the job's
 result is final.
 
+Aggregates per node are written and read back before edges are joined to them.
+A join to an aggregate on its own key cannot be split by adaptive execution, a
+join to a table can, so a node that holds most edges does not end in one task.
+
 Edges are ``(user_id, friend_id)`` rows holding both directions of every
 undirected edge; nodes are ``(user_id)`` rows.
 """
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 
 from plaza.session import RoundTables
 
-# Rounds between lineage cuts for loops that cache in between.
-CHECKPOINT_EVERY = 5
+# PageRank compares its ranks with those of the round before this often.
+COMPARE_EVERY = 5
 
 
 def _checksum(edges: DataFrame) -> tuple:
@@ -39,17 +43,17 @@ def _symmetric(pairs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, rounds: RoundTables) -> DataFrame:
     """Link every larger neighbour of u to the smallest id around u."""
-    low = edges.groupBy("user_id").agg(F.least(F.min("friend_id"), F.first("user_id")).alias("m"))
+    low = rounds.keep(edges.groupBy("user_id").agg(F.least(F.min("friend_id"), F.first("user_id")).alias("m")))
     return _symmetric(edges.where(F.col("friend_id") > F.col("user_id")).join(low, "user_id")
                       .select(F.col("friend_id").alias("a"), F.col("m").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, rounds: RoundTables) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     smaller = edges.where(F.col("friend_id") < F.col("user_id"))
-    low = smaller.groupBy("user_id").agg(F.min("friend_id").alias("m"))
+    low = rounds.keep(smaller.groupBy("user_id").agg(F.min("friend_id").alias("m")))
     linked = smaller.join(low, "user_id")
     return _symmetric(linked.select(F.col("friend_id").alias("a"), F.col("m").alias("b"))
                       .unionByName(low.select(F.col("user_id").alias("a"), F.col("m").alias("b"))))
@@ -68,7 +72,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     current = rounds.keep(edges.select("user_id", "friend_id").distinct())
     before = _checksum(current)
     while True:
-        current = rounds.keep(_small_star(_large_star(current)))
+        current = rounds.keep(_large_star(current, rounds))
+        current = rounds.keep(_small_star(current, rounds))
         after = _checksum(current)
         rounds.release(keep_last=1)
         if after == before:
@@ -115,10 +120,10 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
     """``(user_id, rank)``: PageRank over directed ``links`` (user_id -> friend_id).
 
     Rank of nodes without out-links is spread evenly over all nodes; that
-    mass is a scalar subquery of the round's plan. Every few rounds the ranks
-    are written as a table (cutting the lineage) and compared with the round
-    before; the loop stops when no rank changed by more than ``tol`` relative
-    to itself in that round. The change shrinks by ``damping`` per round, so
+    mass is a scalar subquery of the round's plan. Every round writes its ranks
+    as a table. Every few rounds they are compared with the round before; the
+    loop stops when no rank changed by more than ``tol`` relative to itself in
+    that round. The change shrinks by ``damping`` per round, so
     the error left is about ``tol * damping / (1 - damping)``.
     """
     spark = nodes.sparkSession
@@ -126,13 +131,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
     rounds = RoundTables(spark, "pagerank")
     nodes = inputs.keep(nodes.select("user_id").distinct())
     n = nodes.count()
-    weighted = inputs.keep(
-        links.join(links.groupBy("user_id").agg(F.count("*").alias("out")), "user_id")
-        .select("user_id", "friend_id", (1.0 / F.col("out")).alias("w")))
+    out = inputs.keep(links.groupBy("user_id").agg(F.count("*").alias("out")))
+    weighted = inputs.keep(links.join(out, "user_id").select("user_id", "friend_id", (1.0 / F.col("out")).alias("w")))
     # Nodes without out-links, found once; each round only sums their rank.
     sinks = inputs.keep(nodes.join(weighted.select("user_id").distinct(), "user_id", "left_anti"))
     ranks = nodes.select("user_id", F.lit(1.0 / n).alias("rank"))
-    cached = []
     for round_no in itertools.count(1):
         dangling = F.coalesce(
             ranks.join(sinks, "user_id", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
@@ -142,19 +145,12 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         new = (nodes.join(contrib, "user_id", "left")
                .select("user_id", (base + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        if round_no % CHECKPOINT_EVERY != 0:
-            new = new.persist()
-            cached.append(new)
-            ranks = new
-            continue
-        new = rounds.keep(new)
-        change = (new.join(ranks.withColumnRenamed("rank", "old"), "user_id")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
-        for df in cached:
-            df.unpersist()
-        cached = []
+        before, ranks = ranks, rounds.keep(new)
+        change = tol
+        if round_no % COMPARE_EVERY == 0:
+            change = (ranks.join(before.withColumnRenamed("rank", "old"), "user_id")
+                      .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         rounds.release(keep_last=1)
-        ranks = new
         if change is None or change < tol:
             break
     inputs.release(keep_last=0)
@@ -212,8 +208,8 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     est = rounds.keep(edges.groupBy("user_id").agg(F.count("*").alias("core")))
     changed = est.select("user_id")
     while True:
-        affected = (edges.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id")
-                    .select("user_id").distinct())
+        affected = rounds.keep(edges.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id")
+                               .select("user_id").distinct())
         capped = (edges.join(affected, "user_id", "left_semi")
                   .join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")), "friend_id")
                   .join(est, "user_id")
@@ -244,7 +240,8 @@ def two_hop_reach_estimate(edges: DataFrame, lg_k: int = 12) -> DataFrame:
     """
     closed = edges.select(F.col("friend_id").alias("v"), F.col("user_id").alias("w")).unionByName(
         edges.select(F.col("user_id").alias("v"), F.col("user_id").alias("w")).distinct())
-    sketches = closed.groupBy("v").agg(F.hll_sketch_agg("w", lg_k).alias("s"))
+    sketches = RoundTables(edges.sparkSession, "sketches").keep(
+        closed.groupBy("v").agg(F.hll_sketch_agg("w", lg_k).alias("s")))
     reach = (edges.join(sketches, edges.friend_id == sketches.v)
              .groupBy("user_id").agg(F.hll_union_agg("s").alias("s")))
     return reach.select("user_id", (F.hll_sketch_estimate("s") - 1).cast("bigint").alias("est_reach"))

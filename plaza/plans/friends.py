@@ -120,7 +120,8 @@ def listing_pair_counts(lines: DataFrame, one_way: str = "own_list", order: str
     two_way = graph.common_member_counts(graph.two_way_edges(listed), listed)
     pairs = two_way.select(F.col("user_a").alias("x"), F.col("user_b").alias("y"), "mutual_count")
     if one_way == "own_list":
-        sizes = graph.member_counts(listed, "list_size")
+        # Read back from a table, as in the graph operators: popular users can be split.
+        sizes = RoundTables(lines.sparkSession, "list-sizes").keep(graph.member_counts(listed, "list_size"))
         one_sided = graph.one_way_listings(listed).select(
             F.col("user_id").alias("x"), F.col("friend_id").alias("y"), "user_id")
         selfish = listed.where(F.col("user_id") == F.col("friend_id")).select(
@@ -146,13 +147,13 @@ def write_pair_count_lines(counts: DataFrame, path: str) -> None:
 
 
 def write_pair_count_csv(counts: DataFrame, path: str) -> None:
-    """Header-less CSV ``a,b,count``, overwriting."""
+    """Header-less CSV ``a,b,count``."""
     write_csv(counts.select("user_a", "user_b", "mutual_count"), path)
 
 
 def run_mutual_friend_counts(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the counting variant as ``a,b<TAB>count`` lines (``out_dir/lines``)
-    and as header-less CSV ``a,b,count`` (``out_dir/csv``, overwriting)."""
+    and as header-less CSV ``a,b,count`` (``out_dir/csv``)."""
     counts = mutual_friend_counts(spark, tables_dir)
     write_pair_count_lines(counts, f"{out_dir}/lines")
     write_pair_count_csv(counts, f"{out_dir}/csv")
@@ -233,7 +234,7 @@ def write_profile_pairs_tsv(result: DataFrame, path: str) -> None:
 
 
 def write_profile_pairs_csv(result: DataFrame, path: str) -> None:
-    """One header-less CSV file, overwriting, highest count first."""
+    """One header-less CSV file, highest count first."""
     write_csv(result.select(*PROFILE_PAIR_COLUMNS), path, single_file=True,
               order=[F.desc("mutual_count")])
 
@@ -367,7 +368,7 @@ def closest_friends(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
 def jaccard_friend_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jaccard overlap of N(a) and N(b) for every two-way pair, a and b left out."""
     counts, nbrs = _edge_common_counts(_lines(spark, tables_dir))
-    deg = graph.member_counts(nbrs)
+    deg = RoundTables(spark, "degrees").keep(graph.member_counts(nbrs))
     union = F.col("n_a") + F.col("n_b") - F.col("mutual_count") - 2
     return (counts.join(deg.select(F.col("user_id").alias("user_a"), F.col("n").alias("n_a")), "user_a")
             .join(deg.select(F.col("user_id").alias("user_b"), F.col("n").alias("n_b")), "user_b")

@@ -251,11 +251,15 @@ def top_rated_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def run_top_rated_businesses(spark: SparkSession, tables_dir: str, out_dir: str, k: int = 10) -> None:
     """Keep the averages, then write ``id<TAB>address+categories<TAB>average`` in id order."""
     business_averages(spark, tables_dir).write.mode("errorifexists").parquet(f"{out_dir}/averages")
-    result = top_rated_businesses(spark, tables_dir, k)
+    write_top_rated(top_rated_businesses(spark, tables_dir, k), f"{out_dir}/top")
+
+
+def write_top_rated(result: DataFrame, path: str) -> None:
+    """Lines ``id<TAB>address+categories<TAB>average`` into one file, in id order."""
     lines = result.select(tab_lines(F.col("business_id"),
                                     F.concat(text_field(F.col("full_address")), text_field(F.col("categories"))),
                                     F.col("avg_stars")).alias("value"), "business_id")
-    write_sorted_lines(lines, [F.asc("business_id")], f"{out_dir}/top")
+    write_sorted_lines(lines, [F.asc("business_id")], path)
 
 
 def most_reviewed_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -287,7 +291,7 @@ def most_reviewed_businesses_distinct(spark: SparkSession, tables_dir: str, k: i
 
 
 def write_most_reviewed_distinct(result: DataFrame, path: str) -> None:
-    """One header-less CSV file sorted by count descending, overwriting."""
+    """One header-less CSV file sorted by count descending."""
     write_csv(result, path, single_file=True,
               order=[F.desc("review_count"), F.asc("business_id")])
 
@@ -332,7 +336,7 @@ def write_user_avg_lines(result: DataFrame, path: str) -> None:
 
 
 def write_user_avg_csv(result: DataFrame, path: str) -> None:
-    """Header-less CSV ``user,average``, overwriting."""
+    """Header-less CSV ``user,average``."""
     write_csv(result.select("user_id", "avg_stars"), path)
 
 

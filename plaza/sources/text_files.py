@@ -56,14 +56,14 @@ def write_sorted_lines(lines: DataFrame, order: list[Column], path: str,
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
-              order: list[Column] | None = None, mode: str = "overwrite") -> None:
-    """Header-less CSV; fields holding commas or quotes are quoted."""
+              order: list[Column] | None = None) -> None:
+    """Header-less CSV; fields holding commas or quotes are quoted. Fails if the folder exists."""
     out = df
     if single_file:
         out = out.repartition(1)
         if order:
             out = out.sortWithinPartitions(*order)
-    (out.write.mode(mode).option("header", "false")
+    (out.write.mode("errorifexists").option("header", "false")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

@@ -3,7 +3,8 @@ sentence sentiment of topic records.
 
 Each job comes in two forms. ``start_*`` takes a streaming DataFrame and
 output folders and returns the running query (pass ``trigger="10 seconds"``
-for a continuous publisher). The plain function runs the job over a stored
+for a continuous one). ``publish_tracked_posts`` and ``label_topic_sentences``
+do so for a tables folder and keep running as files arrive. The plain function runs the job over a stored
 table with an ``availableNow`` trigger into a new folder under the shared
 work folder and returns the stored result.
 
@@ -63,12 +64,18 @@ def start_ingest(posts: DataFrame, terms: Column, out: str, checkpoint: str,
     return start_file_sink(records, out, checkpoint, fmt=fmt, trigger=trigger, options=options)
 
 
+def publish_tracked_posts(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
+                          languages=("en",)) -> StreamingQuery:
+    """Publish tracked posts of the feed to ``out/records``, and new ones as their files arrive."""
+    terms = lowered_terms(read_table(spark, tables_dir, "tracked_terms"))
+    posts = read_table_stream(spark, tables_dir, "posts")
+    return start_ingest(posts, terms, f"{out}/records", f"{out}/checkpoint", languages, trigger=trigger)
+
+
 def ingest_tracked_posts(spark: SparkSession, tables_dir: str, languages=("en",)) -> DataFrame:
     """Publish the tracked posts of the stored feed; return every published record."""
     base = scratch_path(spark, "ingest-tracked-posts")
-    terms = lowered_terms(read_table(spark, tables_dir, "tracked_terms"))
-    posts = read_table_stream(spark, tables_dir, "posts")
-    run_to_end(start_ingest(posts, terms, f"{base}/records", f"{base}/checkpoint", languages, trigger=None))
+    run_to_end(publish_tracked_posts(spark, tables_dir, base, trigger=None, languages=languages))
     return spark.read.parquet(f"{base}/records").select("post_id", "value")
 
 
@@ -242,6 +249,19 @@ def start_sentence_console(messages: DataFrame, lexicon: Column, trigger: str |
     return writer.start()
 
 
+def label_topic_sentences(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
+                          topic: str | None = None, servers: str | None = None) -> StreamingQuery:
+    """Label the sentences of topic records into ``out/sentences``, and new ones as they arrive.
+
+    Records come from the table ``topic_messages``, or from ``topic`` of the
+    broker at ``servers``.
+    """
+    lexicon = sentiment.lexicon_map(read_table(spark, tables_dir, "lexicon"))
+    messages = (read_topic(spark, topic, **{"kafka.bootstrap.servers": servers or ""}) if topic
+                else read_table_stream(spark, tables_dir, "topic_messages"))
+    return start_sentence_sentiment(messages, lexicon, out, f"{out}/checkpoint", trigger)
+
+
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
@@ -249,7 +269,5 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 def sentence_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled sentences of every topic record, computed as a stream."""
     base = scratch_path(spark, "sentence-sentiment")
-    lexicon = sentiment.lexicon_map(read_table(spark, tables_dir, "lexicon"))
-    messages = read_table_stream(spark, tables_dir, "topic_messages")
-    run_to_end(start_sentence_sentiment(messages, lexicon, f"{base}/out", f"{base}/checkpoint"))
-    return read_batches(spark, f"{base}/out/sentences", SENTENCE_COLUMNS)
+    run_to_end(label_topic_sentences(spark, tables_dir, base, trigger=None))
+    return read_batches(spark, f"{base}/sentences", SENTENCE_COLUMNS)

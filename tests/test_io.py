@@ -37,12 +37,13 @@ def test_adjacency_lines_round_trip(spark, data_root, scratch):
     assert lines == want
 
 
-def test_csv_quotes_commas_and_overwrites(spark, make_tables, scratch):
+def test_csv_quotes_commas_and_keeps_what_is_there(spark, make_tables, scratch):
     d = make_tables(businesses=[("b1", "1 Main, Palo Alto, CA", "List(A, B)")],
                     reviews=[("r1", "u1", "b1", 4.0)])
     result = reviews.most_reviewed_businesses_distinct(spark, d)
     reviews.write_most_reviewed_distinct(result, f"{scratch}/csv")
-    reviews.write_most_reviewed_distinct(result, f"{scratch}/csv")
+    with pytest.raises(AnalysisException):
+        reviews.write_most_reviewed_distinct(result, f"{scratch}/csv")
     back = spark.read.csv(f"{scratch}/csv").collect()
     assert [tuple(r) for r in back] == [("b1", "1 Main, Palo Alto, CA", "List(A, B)", "1")]
     write_csv(result.select("business_id"), f"{scratch}/plain")
