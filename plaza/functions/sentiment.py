@@ -6,10 +6,8 @@ is "not", "no" or "never". Polarity is the sum divided by 100 times the
 number of lexicon tokens, or 0.0 when there are none. Weights are integers,
 so a zero polarity is exact.
 
-Two plans compute it. A small lexicon (the usual case: tens of words) becomes
-a literal map evaluated inside each row, which keeps the work in whole-stage
-code and needs no shuffle. A lexicon too large for that is joined to the
-exploded tokens instead.
+The lexicon, tens of words, is a literal map evaluated inside each row, which
+keeps the work in whole-stage code and needs no shuffle.
 """
 
 from __future__ import annotations

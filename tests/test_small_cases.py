@@ -166,3 +166,58 @@ def test_pair_helpers(spark, make_tables):
     assert text == [(2, 3), (10, 2), (10, 2)]
     wanted = spark.createDataFrame([(2, 10), (5, 6)], "user_a bigint, user_b bigint")
     assert rows(graph.select_pairs(graph.two_way_edges(listed), wanted), "user_a", "user_b") == [(2, 10)]
+
+
+def test_graph_reports(spark, make_tables):
+    d = make_tables(friend_lists=ADJACENCY, profiles=PROFILES)
+    assert rows(friends.friend_degrees(spark, d), "user_id", "listed", "listed_by", "two_way") == [
+        (1, 4, 5, 4), (2, 3, 4, 3), (3, 2, 2, 2), (4, 1, 1, 1), (5, 2, 0, 0), (6, 0, 0, 0), (10, 2, 2, 2)]
+    assert rows(friends.degree_histogram(spark, d), "two_way", "users") == [(0, 2), (1, 1), (2, 2), (3, 1), (4, 1)]
+    assert rows(friends.one_way_friendships(spark, d), "user_id", "friend_id") == [(5, 1), (5, 2)]
+    assert rows(friends.friends_without_profile(spark, d), "user_id", "listed_by") == [(5, 0), (6, 0)]
+    assert rows(friends.symmetrized_friend_lists(spark, d), "user_id", "friends") == [
+        (1, [2, 3, 4, 5, 10]), (2, [1, 3, 5, 10]), (3, [1, 2]), (4, [1]), (5, [1, 2]), (6, []), (10, [1, 2])]
+    assert rows(friends.shared_friend_circles(spark, d), "first_user_id", "users", "friends") == [(3, 2, 2)]
+
+
+def test_reports_on_common_friends(spark, make_tables):
+    d = make_tables(friend_lists=ADJACENCY)
+    assert friends.triangle_count(spark, d).first()[0] == 2
+    assert rows(friends.jaccard_friend_similarity(spark, d), "user_a", "user_b", "jaccard") == [
+        (1, 2, 2 / 3), (1, 3, 1 / 3), (1, 4, 0.0), (1, 10, 1 / 3), (2, 3, 0.5), (2, 10, 0.5)]
+    assert rows(friends.user_clustering(spark, d), "user_id", "degree", "triangles", "clustering") == [
+        (1, 4, 2, 1 / 3), (2, 3, 2, 2 / 3), (3, 2, 1, 1.0), (4, 1, 0, None), (10, 2, 1, 1.0)]
+    assert rows(friends.closest_friends(spark, d, k=1), "user_id", "friend_id") == [
+        (1, 2), (2, 1), (3, 1), (4, 1), (10, 1)]
+
+
+def test_business_summaries(spark, make_tables):
+    d = make_tables(businesses=BUSINESSES, reviews=REVIEWS)
+    assert rows(reviews.business_rating_summary(spark, d), "business_id", "reviews", "reviewers", "avg_stars",
+                "min_stars", "max_stars") == [
+        ("b1", 2, 2, 4.5, 4.0, 5.0), ("b2", 1, 1, 1.0, 1.0, 1.0), ("b3", 1, 1, 2.0, 2.0, 2.0),
+        ("b4", 3, 1, 3.0, 3.0, 3.0), ("b9", 4, 4, 5.0, 5.0, 5.0)]
+    assert rows(reviews.category_rating_summary(spark, d), "category", "businesses", "reviews", "avg_stars") == [
+        ("American (New)", 1, 1, 1.0), ("Bakeries", 1, 2, 4.5), ("Bars", 1, 3, 3.0), ("Food", 1, 2, 4.5),
+        ("Restaurants", 1, 1, 1.0)]
+    assert rows(reviews.state_rating_summary(spark, d), "state", "businesses", "reviews", "avg_stars") == [
+        ("CA", 3, 6, 19 / 6), ("TX", 1, 1, 2.0)]
+    assert rows(reviews.top_rated_in_place(spark, d, k=2), "business_id", "reviews", "avg_stars") == [
+        ("b1", 2, 4.5), ("b3", 1, 2.0)]
+    assert rows(reviews.reviewer_activity(spark, d), "user_id", "reviews", "businesses", "avg_stars") == [
+        ("u1", 3, 3, 4.0), ("u2", 3, 3, 10 / 3), ("u3", 4, 2, 3.5), ("u4", 1, 1, 5.0)]
+    assert rows(reviews.top_reviewers(spark, d, k=2), "user_id", "reviews") == [("u1", 3), ("u3", 4)]
+
+
+def test_feed_summaries(spark, make_tables):
+    marks = [(1, "neutral", 7, T0), (1, "positive", 8, T0), (2, "positive", 7, T0), (2, "positive", 8, T0),
+             (4, "negative", 8, T0)]
+    d = make_tables(posts=[*POSTS, POSTS[1]], lexicon=LEXICON, post_labels=marks)
+    assert rows(feed.language_mix(spark, d), "lang", "posts", "share") == [("en", 5, 5 / 6), ("fr", 1, 1 / 6)]
+    assert rows(feed.sentiment_by_language(spark, d), "lang", "positive", "negative", "neutral") == [
+        ("en", 2, 0, 3), ("fr", 0, 0, 1)]
+    assert rows(feed.author_sentiment_summary(spark, d), "author_id", "posts", "avg_polarity", "positive_share") == [
+        (100, 2, 0.35, 0.5), (101, 1, 0.0, 0.0), (102, 1, 0.8, 1.0), (103, 2, 0.0, 0.0)]
+    assert rows(feed.annotator_agreement(spark, d), "annotator_id", "labels", "contested") == [(7, 2, 1), (8, 3, 1)]
+    assert rows(feed.lexicon_label_agreement(spark, d), "label", "predicted", "posts") == [
+        ("negative", "positive", 1), ("positive", "positive", 1)]
