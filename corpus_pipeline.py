@@ -32,7 +32,7 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with repeated passages cut out of their texts."""
-    return (line_dedup.remove_repeated_chunks(docs.select(*COLUMNS))
+    return (line_dedup.remove_repeated_passages(docs.select(*COLUMNS))
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 

@@ -1,14 +1,15 @@
-"""Repeated passages removed by content-defined chunks of lines.
+"""Repeated passages removed, line by line.
 
-A text is cut between lines where a rolling hash over the two lines before the
-cut says so, and around long lines. The cuts depend on nearby lines alone, so
-a passage is cut alike wherever it stands, from its first line on if a long line
-or the start of the text comes before it. Chunks of at least ``MIN_CHARS``
-characters that occur more than once in the corpus are found by hash, compared
-byte by byte, and removed but for their first occurrence.
+A passage is a run of whole lines of at least ``MIN_CHARS`` characters, line
+breaks between them included. At every line starts a window: the fewest lines
+from there on that are long enough to be a passage. Another one ends at every
+line. Any repeated passage, however its lines are cut, is covered to its first
+and last line by windows that repeat with it, so looking for repeated windows
+finds all of them. Windows that occur more than once in the corpus are found by
+hash, compared byte by byte, and removed but for their first occurrence.
 
 Everything is built from Spark functions; only hashes, positions and the texts
-of repeated chunks are grouped.
+of repeated windows are grouped.
 """
 
 from __future__ import annotations
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 from plaza.session import RoundTables
 
 MIN_CHARS = 60
-LONG_LINE = 100
-CUT_EVERY = 3
 # Words of the bitmap of repeated hashes: one megabyte, whatever the corpus.
 BITMAP_WORDS = 1 << 17
-# A chunk is kept as one number: first line times this, plus number of lines.
-_LINES = 1 << 31
+# From the start of a line to the first line end that makes a passage.
+_WINDOW = f"(?dms)^(?=(.{{{MIN_CHARS}}}.*?)$)"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,30 +33,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def line_chunks(lines: Column) -> Column:
-    """Chunks of an array of lines, in order, each as one number."""
+def line_windows(text: Column) -> Column:
+    """Windows of a text as ``array<struct<at: int, text: string>>``.
 
-    def cut_before(features: Column) -> Callable[[Column], Column]:
-        def test(i: Column) -> Column:
-            one, two = F.get(features, i - 1), F.get(features, i - 2)
-            # A long line starts the hash anew, as the start of the text does.
-            rolling = F.xxhash64(one["hash"], F.when(~two["long"], two["hash"]))
-            return (i == 0) | one["long"] | F.get(features, i)["long"] | (F.pmod(rolling, F.lit(CUT_EVERY)) == 0)
-        return test
-
-    def chunks(features: Column) -> Column:
-        count = F.size(features)
-        starts = F.filter(F.sequence(F.lit(0), count - 1), cut_before(features))
-        return _let(starts, lambda s: F.transform(s, lambda start, k: start.cast("long") * _LINES
-                                                  + F.coalesce(F.get(s, k + 1), count) - start))
-
-    return _let(F.transform(lines, lambda line: F.struct(
-        F.xxhash64(line).alias("hash"), (F.length(line) >= LONG_LINE).alias("long"))), chunks)
-
-
-def _chunk_text(lines: Column, chunk: Column) -> Column:
-    start = F.floor(chunk / _LINES).cast("int")
-    return F.array_join(F.slice(lines, start + 1, (chunk % _LINES).cast("int")), "\n")
+    Those that start at a line have its number, from 0. Those that end at a line
+    have its number from the end, from -1 down, and their text is reversed; they
+    are left out if they are one line, which is a window of the first kind too.
+    """
+    found = F.lit(_WINDOW)
+    starting = F.transform(F.regexp_extract_all(text, found, F.lit(1)), lambda w, i: F.struct(i.alias("at"), w.alias("text")))
+    ending = F.transform(F.regexp_extract_all(F.reverse(text), found, F.lit(1)),
+                         lambda w, i: F.struct((-1 - i).alias("at"), w.alias("text")))
+    return F.concat(starting, F.filter(ending, lambda w: F.contains(w["text"], F.lit("\n"))))
 
 
 def _bit(hashed: Column) -> tuple[Column, Column]:
@@ -76,38 +63,43 @@ def _bitmap(hashes: DataFrame) -> Column:
     return every.agg(ordered.alias("words")).select(F.transform("words", lambda w: w["bits"]).alias("words")).scalar()
 
 
-def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of the text column.
+def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with repeated passages cut out of the text column.
 
-    The first occurrence is that of the smallest id, then the earliest line.
-    Column ``removed_lines`` (replaced if present) counts what was cut. Rows that
-    are equal in id and text are treated alike. Null texts stay null; a text of
-    which nothing is left becomes empty.
+    The first occurrence is that of the smallest id, then the earliest line; an
+    occurrence that overlaps it stays. Column ``removed_lines`` (replaced if
+    present) counts what was cut. Rows that are equal in id and text are treated
+    alike. Null texts stay null; a text of which nothing is left becomes empty.
     """
     tables = RoundTables(docs.sparkSession, "line-dedup")
     row = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"))
-    lines = F.split(F.col(text), "\n")
-    pieces = (docs.where(F.col(text).isNotNull()).select(row.alias("doc"), lines.alias("lines"))
-              .select("doc", F.explode(_let(F.col("lines"), lambda ls: F.transform(
-                  line_chunks(ls), lambda c: F.struct(c.alias("chunk"), _chunk_text(ls, c).alias("text"))))).alias("c"))
-              .where(F.length("c.text") >= MIN_CHARS))
-    found = tables.keep(pieces.select("doc", "c.chunk", F.xxhash64("c.text").alias("hash")).distinct())
-    repeated = tables.keep(found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    # The texts of repeated chunks, grouped by their bytes. The bitmap drops most
+    windows = (docs.select(row.alias("doc"), F.explode(line_windows(F.col(text))).alias("w"))
+               .select("doc", "w.at", "w.text", F.xxhash64("w.text", F.col("w.at") < 0).alias("hash")))
+    repeated = tables.keep(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+    # The texts of repeated windows, grouped by their bytes. The bitmap drops most
     # other texts before they are shuffled to the join that drops the rest.
     word, mask = _bit(F.col("hash"))
-    same = tables.keep(pieces.select("doc", "c.chunk", "c.text", F.xxhash64("c.text").alias("hash"))
-                       .where(F.get(_bitmap(repeated), word).bitwiseAND(mask) != 0)
-                       .join(repeated, "hash", "left_semi").distinct())
-    first = tables.keep(same.groupBy("hash", "text").agg(F.min(F.struct("doc", "chunk")).alias("first")))
-    later = (same.join(first, ["hash", "text"]).where(F.struct("doc", "chunk") != F.col("first"))
-             .groupBy("doc").agg(F.collect_list("chunk").alias("__cut")))
+    same = tables.keep(windows.where(F.get(_bitmap(repeated), word).bitwiseAND(mask) != 0)
+                       .join(repeated, "hash", "left_semi").withColumn("ending", F.col("at") < 0))
+    alike = ["hash", "ending", "text"]
+    first = tables.keep(same.groupBy(*alike).agg(F.min(F.struct("doc", "at")).alias("first")))
+    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    later = (same.join(first, alike).withColumn("lines", lines)
+             .where((F.col("doc") != F.col("first.doc")) | (F.col("at") - F.col("first.at") >= F.col("lines")))
+             .groupBy("doc").agg(F.collect_set(F.struct("at", "lines")).alias("__cut")))
 
     kept = docs.withColumn("__doc", row).join(later.withColumnRenamed("doc", "__doc"), "__doc", "left")
-    rest = _let(lines, lambda ls: F.array_join(F.flatten(F.transform(
-        F.array_except(line_chunks(ls), F.col("__cut")),
-        lambda c: F.slice(ls, F.floor(c / _LINES).cast("int") + 1, (c % _LINES).cast("int")))), "\n"))
-    removed = F.aggregate("__cut", F.lit(0).cast("long"), lambda total, c: total + c % _LINES)
-    return (kept.withColumn(text, F.when(F.col("__cut").isNull(), F.col(text)).otherwise(rest))
-            .withColumn("removed_lines", F.coalesce(removed, F.lit(0)))
-            .drop("__doc", "__cut"))
+
+    def left_over(ls: Column) -> Column:
+        def covered(c: Column) -> Column:
+            start = F.when(c["at"] < 0, F.size(ls) + c["at"] - c["lines"] + 1).otherwise(c["at"])
+            return F.sequence(start, start + c["lines"] - 1)
+        stay = F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), F.flatten(F.transform("__cut", covered)))
+        return F.struct(F.array_join(F.transform(stay, lambda i: F.get(ls, i)), "\n").alias("text"),
+                        (F.size(ls) - F.size(stay)).cast("long").alias("removed"))
+
+    rest = F.when(F.col("__cut").isNotNull(), _let(F.split(F.col(text), "\n"), left_over))
+    return (kept.withColumn("__rest", rest)
+            .withColumn(text, F.when(F.col("__cut").isNull(), F.col(text)).otherwise(F.col("__rest.text")))
+            .withColumn("removed_lines", F.coalesce("__rest.removed", F.lit(0).cast("long")))
+            .drop("__doc", "__cut", "__rest"))

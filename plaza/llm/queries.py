@@ -83,7 +83,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with repeated passages cut out, and how many lines went."""
-    return line_dedup.remove_repeated_chunks(inputs.read_documents(spark, tables_dir))
+    return line_dedup.remove_repeated_passages(inputs.read_documents(spark, tables_dir))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

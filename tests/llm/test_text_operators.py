@@ -115,7 +115,7 @@ def test_every_pair_within_two_bits_shares_a_table():
 def test_repeated_passages_go_but_for_the_first(spark):
     rows = [(1, f"Own start\n{PASSAGE}\nown end"), (2, f"Another start\n{PASSAGE}\nanother end"), (3, PASSAGE),
             (4, "short line\nclean"), (5, "short line\nclean too"), (6, None), (7, ""), (None, PASSAGE + "\nno id")]
-    got = line_dedup.remove_repeated_chunks(table(spark, rows))
+    got = line_dedup.remove_repeated_passages(table(spark, rows))
     assert got.columns == ["doc_id", "text", "size", "cut", "removed_lines"]
     texts = {r.doc_id: r.text for r in got.collect()}
     assert len(texts) == len(rows)
@@ -133,11 +133,33 @@ def test_passages_of_short_lines_go_as_a_whole(spark):
 
     passage = "\n".join(words(10) for _ in range(6))
     rows = [(i, f"{words(40)}\n{passage}\n{words(40)}") for i in range(20)]
-    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(table(spark, rows)).collect()}
+    texts = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(table(spark, rows)).collect()}
     assert texts[0] == rows[0][1]
     assert all(texts[i] == t.replace(passage + "\n", "") for i, t in rows[1:])
 
 
+def test_passages_of_any_line_length_go_to_their_ends(spark):
+    rng = random.Random(4)
+
+    def line(size):
+        return "".join(rng.choices("abcdefgh ", k=size))
+
+    # Passages of 60 characters and more, made up of lines of every length.
+    passages = ["\n".join(line(rng.randint(0, most)) for _ in range(count)) + "\n" + line(60 if most < 9 else 9)
+                for most in (3, 12, 40, 90) for count in (4, 5, 9, 30)]
+    passages = [p for p in passages if len(p) >= 60]
+    rows = [(n * 100 + i, f"{line(20)}\n{p}\n{line(20)}") for n, p in enumerate(passages) for i in range(2)]
+    rows.append((9000, "\n".join(["again"] * 40)))
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(table(spark, rows)).collect()}
+    for n, p in enumerate(passages):
+        first, second = rows[2 * n][1], rows[2 * n + 1][1]
+        assert got[n * 100].text == first
+        assert got[n * 100 + 1].text == second.replace(p + "\n", "")
+        assert got[n * 100 + 1].removed_lines == p.count("\n") + 1
+    # The first passage of equal lines stays whole.
+    assert got[9000].text == "\n".join(["again"] * 11)
+
+
 def test_license_phrases_and_passages(spark):
     rows = [(1, "Under the MIT-License, the mit license. Mit"), (2, "general public license " * 3), (3, "license mit"), (4, None),
             (5, "Notice: " + licenses.PASSAGES["mit"] + " (the Software)"), (6, "omit license")]
@@ -174,7 +196,7 @@ def test_scores_are_defined_for_any_labels_and_texts(spark, labels):
 def test_empty_tables(spark):
     docs = table(spark, [])
     for result in (bpe_reuse.encode_documents(docs), packing.pack_documents(docs), simhash.near_duplicates(docs),
-                   line_dedup.remove_repeated_chunks(docs), licenses.scan_licenses(docs), sharding.reshard(docs, F.lit(0))):
+                   line_dedup.remove_repeated_passages(docs), licenses.scan_licenses(docs), sharding.reshard(docs, F.lit(0))):
         assert result.count() == 0
 
 
