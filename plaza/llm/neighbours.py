@@ -1,11 +1,12 @@
 """Approximate nearest neighbours by inner product, on a neighbour graph.
 
 The graph holds ``NEAR`` close nodes for every node. It starts from cells that
-random hyperplanes cut, compared in full within each cell, and is refined by
-NN-descent (Dong, Moses and Li, 2011): every node introduces its neighbours, in
+random hyperplanes cut, compared in full within each cell; crowded cells are
+halved by further hyperplanes. It is refined by NN-descent (Dong, Moses and Li,
+2011) until hardly any list changes: every node introduces its neighbours, in
 both directions, to each other, and they keep whom they find closer than their
 present ones. A query walks the graph greedily: it asks the best nodes found so
-far for their neighbours, again and again.
+far for their neighbours, until it has asked them all.
 
 Vectors travel as one byte for each component. Only the last candidates are
 scored on the original vectors.
@@ -29,6 +30,8 @@ CELL_NODES = 1536
 SAMPLE = 4000
 INTRODUCED = 16
 GUESTS = 40
+# NN-descent ends when a round changes at most this share of all neighbours.
+SETTLED = 0.001
 SEED = 11
 _LISTS = "node long, near array<long>, score array<double>"
 
@@ -98,8 +101,9 @@ def _merge(lists: DataFrame, keep: int = NEAR) -> DataFrame:
             .mapInArrow(_merged(keep), _LISTS))
 
 
-def _cells(directions: np.ndarray, middles: np.ndarray):
-    """Every node once for each tree, with the side of each hyperplane as its cell."""
+def _cells(directions: np.ndarray, middles: np.ndarray, further: np.ndarray):
+    """Every node once for each tree, with the side of each hyperplane as its cell
+    and its places along the directions ``further``."""
     trees, _, bits = directions.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +111,31 @@ def _cells(directions: np.ndarray, middles: np.ndarray):
             x = matrix(batch.column("v"))
             for tree in range(trees):
                 cell = (x @ directions[tree] > middles[tree]) @ (1 << np.arange(bits, dtype=np.int64))
+                along = pa.array(list(x @ further[tree]), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), tree, np.int32)), pa.array(cell.astype(np.int64)),
-                     *[batch.column(c) for c in ("node", "code", "scale")]], ["tree", "cell", "node", "code", "scale"])
+                    [pa.array(np.full(len(x), tree, np.int32)), pa.array(cell.astype(np.int64)), batch.column("node"), along],
+                    ["tree", "cell", "node", "along"])
     return run
 
 
+def _halved(cells: DataFrame, levels: int, tables: RoundTables) -> DataFrame:
+    """(tree, cell, node) with crowded cells halved at their own middles, up to ``levels`` times."""
+    done = []
+    for level in range(levels):
+        along = F.get("along", F.lit(level))
+        crowded = tables.keep(cells.groupBy("tree", "cell").agg(F.count("*").alias("n"), F.percentile_approx(along, 0.5).alias("middle"))
+                              .where(F.col("n") > 2 * CELL_NODES).drop("n"))
+        if crowded.isEmpty():
+            break
+        done.append(cells.join(crowded, ["tree", "cell"], "left_anti"))
+        # Halves get numbers of their own: the first plain cells lie below all of them.
+        cells = tables.keep(cells.join(crowded, ["tree", "cell"]).select(
+            "tree", F.xxhash64("cell", F.lit(level), along > F.col("middle")).alias("cell"), "node", "along"))
+    for part in done:
+        cells = cells.unionByName(part)
+    return cells.drop("along")
+
+
 def _compare_cell(group: pa.Table) -> pa.Table:
     node, x, scale = group["node"].to_numpy(), _codes(group["code"]), group["scale"].to_numpy()
     keep = min(NEAR, len(node) - 1)
@@ -147,7 +170,7 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _lists(node, near, scores)
 
 
-def neighbour_graph(nodes: DataFrame, tables: RoundTables, trees: int = 16, rounds: int = 2) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, tables: RoundTables, trees: int = 16) -> DataFrame:
     """(node, near, score): close nodes of every node, closest first.
 
     ``nodes`` has node, v, code and scale. A node alone in the table has no row.
@@ -156,16 +179,19 @@ def neighbour_graph(nodes: DataFrame, tables: RoundTables, trees: int = 16, roun
     sample = np.array([r["v"] for r in bounded_sample(nodes.select("node", "v"), "node", SAMPLE).collect()])
     bits = max(0, int(np.ceil(np.log2(max(count, 1) / CELL_NODES))))
     dimensions = sample.shape[1] if len(sample) else 0
-    directions = np.random.default_rng(SEED).normal(size=(trees if bits else 1, dimensions, bits))
+    rng = np.random.default_rng(SEED)
+    directions = rng.normal(size=(trees if bits else 1, dimensions, bits))
+    further = rng.normal(size=(len(directions), dimensions, bits + 1))
     middles = np.array([np.median(sample @ d, axis=0) for d in directions]) if len(sample) else np.zeros((len(directions), bits))
-    cells = tables.keep(nodes.select("node", "v", "code", "scale").mapInArrow(
-        _cells(directions, middles), "tree int, cell long, node long, code binary, scale double"))
-    # Crowded cells are split at random.
+    cells = _halved(tables.keep(nodes.select("node", "v").mapInArrow(
+        _cells(directions, middles, further), "tree int, cell long, node long, along array<double>")), bits + 1, tables)
+    # Only vectors that no hyperplane parts are still crowded; they are split at random.
     split = cells.groupBy("tree", "cell").agg(F.ceil(F.count("*") / (2 * CELL_NODES)).alias("split"))
-    graph = tables.keep(_merge(cells.join(split, ["tree", "cell"])
+    graph = tables.keep(_merge(cells.join(split, ["tree", "cell"]).join(nodes.select("node", "code", "scale"), "node")
                                .groupBy("tree", "cell", F.pmod(F.xxhash64("node"), "split").alias("part"))
                                .applyInArrow(_compare_cell, _LISTS).where("size(near) > 0")))
-    for _ in range(rounds):
+    changed = count * NEAR
+    while changed > SETTLED * count * NEAR:
         close = graph.select("node", F.explode(F.arrays_zip(
             F.slice("near", 1, INTRODUCED).alias("near"), F.slice("score", 1, INTRODUCED).alias("score"))).alias("e"))
         meetings = (close.select(F.col("node").alias("host"), F.col("e.near").alias("member"), "e.score")
@@ -180,7 +206,9 @@ def neighbour_graph(nodes: DataFrame, tables: RoundTables, trees: int = 16, roun
         introduced = (guests.select("host", "member").join(known, "member").groupBy("host")
                       .agg(F.collect_list(F.struct("member", "code", "scale", "worst")).alias("guests"))
                       .mapInArrow(_introduce, _LISTS))
-        graph = tables.keep(_merge(graph.unionByName(introduced)))
+        before, graph = graph, tables.keep(_merge(graph.unionByName(introduced)))
+        changed = (graph.join(before.select("node", F.col("near").alias("known")), "node", "left")
+                   .agg(F.sum(F.size(F.array_except("near", F.coalesce("known", F.array().cast("array<long>")))))).first()[0]) or 0
     return graph
 
 
@@ -214,12 +242,13 @@ def _advance(beam: int, asked: int):
     return run
 
 
-def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, tables: RoundTables, steps: int = 5,
+def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, tables: RoundTables,
                   beam: int = 240, asked: int = 48) -> DataFrame:
     """(node, near, score): the best nodes found for each node of ``queries``.
 
     A query starts at its own place in the graph. In every step the ``asked``
-    best nodes that were not asked yet name their neighbours.
+    best nodes that were not asked yet name their neighbours. The search ends
+    when all of the ``beam`` best nodes were asked.
     """
     state_type = ("node long, code binary, scale double, near array<long>, score array<double>, "
                   "done array<long>, ask array<long>")
@@ -228,13 +257,15 @@ def greedy_search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, tables
     state = (queries.select("node").join(codes, "node").join(graph, "node")
              .withColumn("done", F.array().cast("array<long>")).withColumn("found", nothing))
     state = tables.keep(state.mapInArrow(_advance(beam, asked), state_type))
-    for _ in range(steps):
+    finished = state.where("size(ask) = 0")
+    while not (state := state.where("size(ask) > 0")).isEmpty():
         found = (state.select(F.col("node").alias("query"), F.explode("ask").alias("node"))
                  .join(graph.select("node", "near"), "node").select("query", F.explode("near").alias("node")).distinct()
                  .join(codes, "node").groupBy("query").agg(F.collect_list(F.struct("node", "code", "scale")).alias("found")))
         state = tables.keep(state.drop("ask").join(found, state.node == found.query, "left").drop("query")
                             .mapInArrow(_advance(beam, asked), state_type))
-    return state.select("node", "near", "score")
+        finished = finished.unionByName(state.where("size(ask) = 0"))
+    return finished.select("node", "near", "score")
 
 
 def nearest_neighbours(rows: DataFrame, is_query: str, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+
 from plaza.llm import exact_topk, neighbours
+from plaza.session import RoundTables
+from pyspark.sql import functions as F
 
 SCHEMA = "vec_id long, embedding array<float>, score string, node long"
 
@@ -53,6 +57,22 @@ def test_graph_search_finds_nearly_all(spark):
     assert len(found & {(q, i) for q, _, i, _ in expected}) >= 0.9 * len(expected)
 
 
+def test_graph_settles_in_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_NODES", 40)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 16))
+    x[::2] = x[0] + 0.3 * x[::2]  # half of the vectors are close to each other
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "node long, v array<double>")
+    tables = RoundTables(spark, "test")
+    nodes = tables.keep(rows.withColumn("b", neighbours.byte_vector(F.col("v"))).select("node", "v", "b.code", "b.scale"))
+    graph = {r.node: r.near for r in neighbours.neighbour_graph(nodes, tables, trees=2).collect()}
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    nearest = np.argsort(-score, axis=1)[:, :10]
+    assert sum(len(set(graph.get(i, [])) & set(row.tolist())) for i, row in enumerate(nearest)) >= 0.95 * nearest.size
+
+
 def test_few_or_no_vectors(spark):
     for search in (exact_topk.exact_top_k, neighbours.nearest_neighbours):
         assert search(table(spark, []), "id % 20 = 0").count() == 0
