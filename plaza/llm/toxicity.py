@@ -166,6 +166,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     labels = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").where("toxic is not null")
+    # Labels of other texts would give a prior that the word counts do not share.
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
     toxic_ids = np.unique([r[0] for r in bounded_sample(
         labels.where("toxic = 1 and doc_id is not null").select("doc_id"), "doc_id", max_toxic).collect()]).astype(np.int64)

@@ -193,6 +193,17 @@ def test_scores_are_defined_for_any_labels_and_texts(spark, labels):
     assert len(good) == len(bad) == docs.count() and all(0 <= r.s <= 1 for r in good + bad)
 
 
+def test_labels_of_absent_texts_do_not_hide_toxic_words(spark):
+    # Made-up texts; "grobnik" stands for a toxic word.
+    rng = random.Random(6)
+    docs = table(spark, [(i, " ".join(rng.choices(["sun", "tree", "road", "lake", "bird"], k=9)) + " grobnik" * (i < 40))
+                         for i in range(200)])
+    marks = spark.createDataFrame([(i, int(i < 40)) for i in range(1000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, marks)
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()}
+    assert all((s >= 0.3) == (i < 40) for i, s in scores.items())
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     for result in (bpe_reuse.encode_documents(docs), packing.pack_documents(docs), simhash.near_duplicates(docs),
