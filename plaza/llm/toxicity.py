@@ -7,8 +7,9 @@ their loss as clean texts is corrected by the class prior, and the corrected
 part is kept from falling below zero.
 
 A feature is a whole word or the first four or five bytes of one, ASCII
-letters lower-cased. Features that many toxic texts hold are counted over the
-whole corpus, and those most over-represented in toxic texts are kept.
+letters lower-cased. Every feature that several toxic texts hold is counted over
+the whole corpus; all that are clearly over-represented in toxic texts are kept,
+and the classifier weighs them.
 """
 
 from __future__ import annotations
@@ -119,7 +120,23 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -40, 40)))
 
 
-def fit_non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400,
+@dataclass(frozen=True)
+class Presence:
+    """Which of ``features`` features each of ``rows`` texts holds, as (row, feature) pairs."""
+
+    row: np.ndarray
+    feature: np.ndarray
+    rows: int
+    features: int
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, weights[self.feature], self.rows)
+
+    def mean_slope(self, error: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(self.feature, error[self.row], self.features), error.sum()) / self.rows
+
+
+def fit_non_negative_pu(toxic: Presence, unlabelled: Presence, prior: float, steps: int = 400,
                         rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic classifier under the non-negative
     positive-unlabelled risk, by Adam over all rows in every step.
@@ -128,19 +145,16 @@ def fit_non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
     - prior * loss(toxic as clean))``. While the second part is negative the
     classifier has over-fitted the toxic texts, and the step goes against it.
     """
-    weights = np.zeros(toxic.shape[1] + 1)
+    weights = np.zeros(toxic.features + 1)
     weights[-1] = np.log(prior / (1 - prior))
     moment, square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def split(rows, error):
-        return np.append(error @ rows, error.sum()) / len(rows)
-
     for step in range(1, steps + 1):
-        zt, zu = toxic @ weights[:-1] + weights[-1], unlabelled @ weights[:-1] + weights[-1]
+        zt, zu = toxic.scores(weights[:-1]) + weights[-1], unlabelled.scores(weights[:-1]) + weights[-1]
         clean_part = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zt).mean()
-        clean_slope = split(unlabelled, _sigmoid(zu)) - prior * split(toxic, _sigmoid(zt))
+        clean_slope = unlabelled.mean_slope(_sigmoid(zu)) - prior * toxic.mean_slope(_sigmoid(zt))
         if clean_part >= 0:
-            slope = prior * split(toxic, _sigmoid(zt) - 1) + clean_slope
+            slope = prior * toxic.mean_slope(_sigmoid(zt) - 1) + clean_slope
         else:
             slope = -clean_slope
         slope[:-1] += decay * weights[:-1]
@@ -151,8 +165,7 @@ def fit_non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float,
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelled: int = 8000,
-                 max_candidates: int = 16384, max_features: int = 512,
-                 min_excess: float = 5.0, min_precision: float = 0.65) -> ToxicityModel:
+                 min_excess: float = 5.0) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) rows and the texts of ``docs``.
 
     Only rows with ``toxic = 1`` name examples; the other labels give the class
@@ -179,24 +192,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
     common = (docs.join(F.broadcast(named), "doc_id", "left_semi")
               .mapInArrow(_toxic_text_features, "feature long, n long")
               .groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
-              .orderBy(F.desc("n"), "feature").limit(max_candidates).collect())
-    if not common:
+              .select("feature").toArrow())
+    if not len(common):
         return nothing
-    features = np.sort(np.array([r["feature"] for r in common], np.int64).view(np.uint64))
+    features = np.sort(common["feature"].to_numpy().view(np.uint64))
     other_ids = np.array([r[0] for r in bounded_sample(
         docs.where("doc_id is not null").select("doc_id"), "doc_id", max_unlabelled).collect()], np.int64)
     counted = docs.mapInArrow(_count_features(features, np.union1d(toxic_ids, other_ids)),
                               "feature int, n long, doc_id long, present array<int>").persist()
-    totals = counted.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).collect()
+    totals = counted.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     sample = counted.where("feature is null").select("doc_id", "present").toArrow().combine_chunks()
     counted.unpersist()
 
-    everywhere, texts = np.zeros(len(features)), 0
-    for r in totals:
-        if r["feature"] < 0:
-            texts = r["n"]
-        else:
-            everywhere[r["feature"]] = r["n"]
+    feature, n = totals["feature"].to_numpy(), totals["n"].to_numpy()
+    everywhere, texts = np.zeros(len(features)), int(n[feature < 0].sum())
+    everywhere[feature[feature >= 0]] = n[feature >= 0]
     ids = sample["doc_id"].to_numpy()
     is_toxic, unlabelled = np.isin(ids, toxic_ids), np.isin(ids, other_ids)
     if not is_toxic.any():
@@ -207,14 +217,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
     held = np.bincount(at[is_toxic[row]], minlength=len(features))
     expected = is_toxic.sum() * (everywhere + 1) / (texts + 1)
     excess = (held - expected) / np.sqrt(expected + 1)
-    excess[prior * held < min_precision * expected] = -1
-    best = np.sort(np.argsort(-excess, kind="stable")[:max_features])
-    best = best[excess[best] >= min_excess]
+    best = np.flatnonzero(excess >= min_excess)
     place = np.full(len(features), -1)
     place[best] = np.arange(len(best))
-    seen, chosen = np.zeros((len(ids), len(best))), place[at] >= 0
-    seen[row[chosen], place[at[chosen]]] = 1
-    weights, bias = fit_non_negative_pu(seen[is_toxic], seen[unlabelled], prior)
+    chosen = place[at] >= 0
+    row, at = row[chosen], place[at[chosen]]
+
+    def presence(texts: np.ndarray) -> Presence:
+        return Presence((np.cumsum(texts) - 1)[row[texts[row]]], at[texts[row]], int(texts.sum()), len(best))
+
+    weights, bias = fit_non_negative_pu(presence(is_toxic), presence(unlabelled), prior)
     return ToxicityModel(features[best], weights, bias)
 
 

@@ -204,6 +204,21 @@ def test_labels_of_absent_texts_do_not_hide_toxic_words(spark):
     assert all((s >= 0.3) == (i < 40) for i, s in scores.items())
 
 
+def test_words_that_clean_texts_also_hold_can_show_toxicity(spark):
+    # Made-up texts; "grobnik" and "plurf" stand for words that toxic texts use together.
+    rng = random.Random(6)
+
+    def text(i):
+        signs = " grobnik plurf" if i < 100 else " grobnik" if i < 200 else " plurf" if i < 300 else ""
+        return " ".join(rng.choices(["sun", "tree", "road", "lake", "bird"], k=9)) + signs
+
+    docs = table(spark, [(i, text(i)) for i in range(1000)])
+    marks = spark.createDataFrame([(i, int(i < 100)) for i in range(1000)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, marks)
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()}
+    assert all(scores[i] >= 0.3 for i in range(100)) and all(scores[i] < 0.3 for i in range(300, 1000))
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     for result in (bpe_reuse.encode_documents(docs), packing.pack_documents(docs), simhash.near_duplicates(docs),
