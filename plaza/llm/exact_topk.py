@@ -99,10 +99,10 @@ def exact_top_k(rows: DataFrame, is_query: str, k: int = 10, key: str = "vec_id"
     keys = ["list", "block", "query_block"]
     listed = tables.keep(nodes.select("node", block, parts))
     candidates = listed.select("*", every_query_block).groupBy(*keys)
-    lists = queries.select("query", "v", query_block).select("query", "query_block", parts)
+    lists = queries.select("query", "v", query_block).select("query", "v", "query_block", parts)
 
     # Phase 1: the best of every list, resolved, give the k-th score to reach.
-    best = (candidates.cogroup(lists.select("*", every_block).groupBy(*keys))
+    best = (candidates.cogroup(lists.drop("v").select("*", every_block).groupBy(*keys))
             .applyInArrow(_best_of_list(k), f"{_ENTRIES}, list int"))
     first = Window.partitionBy("query", "list").orderBy(F.desc("partial"), "node")
     named = (best.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
@@ -112,8 +112,8 @@ def exact_top_k(rows: DataFrame, is_query: str, k: int = 10, key: str = "vec_id"
     by_score = Window.partitionBy("query").orderBy(F.desc("score"))
     reach = tables.keep(scored.withColumn("n", F.row_number().over(by_score)).where(F.col("n") == k)
                         .select("query", F.col("score").alias("reach")))
-    # Phase 2: the cutoff goes to all lists with the queries.
-    cutoff = F.coalesce(F.ceil(F.col("reach") / LISTS), F.lit(-(1 << 63))).alias("cutoff")
+    # Phase 2: the cutoff goes to all lists with the queries. Vectors of one component have one list.
+    cutoff = F.coalesce(F.ceil(F.col("reach") / F.least(F.size("v"), F.lit(LISTS))), F.lit(-(1 << 63))).alias("cutoff")
     reported = (candidates.cogroup(lists.join(reach, "query", "left")
                                    .select("query", "query_block", "list", "part", cutoff, every_block).groupBy(*keys))
                 .applyInArrow(_entries_above_cutoff, _ENTRIES))

@@ -47,6 +47,12 @@ def test_exact_search_equals_all_pairs(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_exact_search_on_vectors_of_one_component(spark):
+    rows = [(0, [1.0]), (1, [-2.0]), (2, [-3.0]), (3, [-4.0])]
+    got = exact_topk.exact_top_k(table(spark, rows), "id = 0", k=2, scale=1).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, -2), (0, 2, 2, -3)]
+
+
 def test_graph_search_finds_nearly_all(spark):
     rows = usable(spark, vectors(), zero=False)
     got = neighbours.nearest_neighbours(table(spark, vectors()), "id % 20 = 0", k=5).collect()
