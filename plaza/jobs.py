@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaza.plans import feed, friends, learning, reviews
+from plaza.plans import feed, friend_updates, friends, learning, reviews
 from plaza.streaming import feed_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -42,6 +42,7 @@ FRIEND_JOBS: dict[str, Job] = {
     "approx_two_hop_reach": friends.approx_two_hop_reach,
     "friend_list_drop_counts": friends.friend_list_drop_counts,
     "shared_friend_circles": friends.shared_friend_circles,
+    "mutual_count_changes": friend_updates.mutual_count_changes,
 }
 
 REVIEW_JOBS: dict[str, Job] = {
