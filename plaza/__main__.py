@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import ast
 
+from pyspark.sql.streaming import StreamingQuery
+
 from plaza.jobs import CSV_LAYOUTS, JOBS, STREAMS, TEXT_LAYOUTS
 from plaza.session import build_session
 
@@ -28,6 +30,17 @@ def parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def run_streams(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until all streams end. When one fails, the others stop as well and its error is raised."""
+    queries = started if isinstance(started, list) else [started]
+    try:
+        while not all([q.awaitTermination(5) for q in queries]):
+            pass
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="plaza")
     parser.add_argument("job", choices=sorted([*JOBS, *STREAMS]), metavar="job")
@@ -46,7 +59,7 @@ def main(argv=None) -> None:
 
     spark = build_session(app_name=f"plaza-{args.job}", master=args.master)
     if args.job in STREAMS:
-        STREAMS[args.job](spark, args.tables_dir, args.out, **dict(args.param)).awaitTermination()
+        run_streams(STREAMS[args.job](spark, args.tables_dir, args.out, **dict(args.param)))
         return
     result = JOBS[args.job](spark, args.tables_dir, **dict(args.param))
     if not args.out:

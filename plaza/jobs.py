@@ -96,6 +96,7 @@ FEED_JOBS: dict[str, Job] = {
     "tracked_term_counts_hourly": feed_streams.tracked_term_counts_hourly,
     "sentiment_by_term_hourly": feed_streams.sentiment_by_term_hourly,
     "sentence_sentiment_stream": feed_streams.sentence_sentiment_stream,
+    "live_tracked_sentiment": feed_streams.live_tracked_sentiment,
     "repeated_posts": feed.repeated_posts,
     "topic_redeliveries": feed.topic_redeliveries,
 }
@@ -103,8 +104,10 @@ FEED_JOBS: dict[str, Job] = {
 JOBS: dict[str, Job] = {**FRIEND_JOBS, **REVIEW_JOBS, **FEED_JOBS}
 
 # Streams that run until they are stopped: stream(spark, tables_dir, out, **params).
-STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+STREAMS: dict[str, Callable[..., StreamingQuery | list[StreamingQuery]]] = {
     "publish_tracked_posts": feed_streams.publish_tracked_posts,
+    "label_published_posts": feed_streams.label_published_posts,
+    "publish_and_label": feed_streams.publish_and_label,
     "label_topic_sentences": feed_streams.label_topic_sentences,
 }
 

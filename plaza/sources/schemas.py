@@ -56,6 +56,16 @@ TOPIC_MESSAGES = T.StructType([
     T.StructField("timestampType", T.IntegerType(), False),
 ])
 
+# Records of tracked posts, as a publisher leaves them in a folder.
+RECORDS = T.StructType([
+    T.StructField("value", T.BinaryType(), True),
+])
+
+POST_ARRIVALS = T.StructType([
+    T.StructField("post_id", T.LongType(), False),
+    T.StructField("arrived_at", T.TimestampType(), False),
+])
+
 POST_LABELS = T.StructType([
     T.StructField("post_id", T.LongType(), False),
     T.StructField("label", T.StringType(), False),
@@ -80,6 +90,7 @@ TABLE_SCHEMAS = {
     "reviews": REVIEWS,
     "review_times": REVIEW_TIMES,
     "posts": POSTS,
+    "post_arrivals": POST_ARRIVALS,
     "topic_messages": TOPIC_MESSAGES,
     "post_labels": POST_LABELS,
     "lexicon": LEXICON,

@@ -3,8 +3,9 @@ sentence sentiment of topic records.
 
 Each job comes in two forms. ``start_*`` takes a streaming DataFrame and
 output folders and returns the running query (pass ``trigger="10 seconds"``
-for a continuous one). ``publish_tracked_posts`` and ``label_topic_sentences``
-do so for a tables folder and keep running as files arrive. The plain function runs the job over a stored
+for a continuous one). ``publish_tracked_posts``, ``label_published_posts`` and
+``label_topic_sentences`` do so for a tables folder and keep running as files
+arrive. The plain function runs the job over a stored
 table with an ``availableNow`` trigger into a new folder under the shared
 work folder and returns the stored result.
 
@@ -25,10 +26,11 @@ from plaza.functions import sentiment
 from plaza.functions.text import tokens
 from plaza.plans.feed import POST_COLUMNS, hour_start, split_into_sentences
 from plaza.session import scratch_path
-from plaza.sources.tables import read_table, read_table_stream
+from plaza.sources.schemas import RECORDS
+from plaza.sources.tables import ensure_folder, read_table, read_table_stream
 from plaza.sources.topic import decoded_messages, quarantine_messages
 from plaza.streaming.sinks import (DEFAULT_INTERVAL, batch_folder, read_complete_table, run_to_end, start_batch_sink,
-                                   start_complete_table, start_file_sink)
+                                   start_complete_table, start_console_sink, start_file_sink, start_topic_sink)
 
 
 def lowered_terms(terms: DataFrame) -> Column:
@@ -40,43 +42,44 @@ def lowered_terms(terms: DataFrame) -> Column:
 # --- publishing tracked posts ------------------------------------------------
 
 def tracked_posts(posts: DataFrame, terms: Column, languages=("en",)) -> DataFrame:
-    """Posts in a wanted language whose tokens include a tracked term, as
-    ``(post_id, value)`` with the UTF-8 text. Copies are published again."""
+    """Records of the posts in a wanted language whose tokens include a tracked
+    term: ``value``, the UTF-8 text, and nothing else. Copies are published again."""
     wanted = F.col("lang").isin(*languages) & F.col("text").isNotNull()
     hit = F.arrays_overlap(tokens(F.col("text")), terms)
     return (posts.where(wanted & F.coalesce(hit, F.lit(False)))
-            .select("post_id", F.encode(F.col("text"), "UTF-8").alias("value")))
+            .select(F.encode(F.col("text"), "UTF-8").alias("value")))
 
 
 def start_ingest(posts: DataFrame, terms: Column, out: str, checkpoint: str,
                  languages=("en",), fmt: str = "parquet", trigger: str | None = DEFAULT_INTERVAL,
                  options: dict[str, str] | None = None) -> StreamingQuery:
     """Publish tracked posts, every ten seconds unless told otherwise; without a
-    trigger, those there are, once. With ``fmt="kafka"`` the records carry the
-    value only (give ``kafka.bootstrap.servers`` and ``topic`` in options);
-    a folder sink also keeps the post id for auditing."""
+    trigger, those there are, once. ``fmt="kafka"`` publishes to a topic (give
+    ``kafka.bootstrap.servers`` and ``topic`` in options), others to the folder ``out``."""
     records = tracked_posts(posts, terms, languages)
     if fmt == "kafka":
-        writer = (records.select("value").writeStream.format("kafka")
-                  .option("checkpointLocation", checkpoint).options(**(options or {})))
-        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-        return writer.start()
+        return start_topic_sink(records, checkpoint, trigger=trigger, options=options)
     return start_file_sink(records, out, checkpoint, fmt=fmt, trigger=trigger, options=options)
 
 
 def publish_tracked_posts(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
-                          languages=("en",)) -> StreamingQuery:
-    """Publish tracked posts of the feed to ``out/records``, and new ones as their files arrive."""
+                          languages=("en",), topic: str | None = None, servers: str | None = None) -> StreamingQuery:
+    """Publish tracked posts of the feed, and new ones as their files arrive.
+
+    Records go to the folder ``out/records``, or to ``topic`` of the broker at
+    ``servers``. The checkpoint is ``out/checkpoint``.
+    """
     terms = lowered_terms(read_table(spark, tables_dir, "tracked_terms"))
     posts = read_table_stream(spark, tables_dir, "posts")
-    return start_ingest(posts, terms, f"{out}/records", f"{out}/checkpoint", languages, trigger=trigger)
+    to_topic = {"fmt": "kafka", "options": topic_options(topic, servers)} if topic else {}
+    return start_ingest(posts, terms, f"{out}/records", f"{out}/checkpoint", languages, trigger=trigger, **to_topic)
 
 
 def ingest_tracked_posts(spark: SparkSession, tables_dir: str, languages=("en",)) -> DataFrame:
     """Publish the tracked posts of the stored feed; return every published record."""
     base = scratch_path(spark, "ingest-tracked-posts")
     run_to_end(publish_tracked_posts(spark, tables_dir, base, trigger=None, languages=languages))
-    return spark.read.parquet(f"{base}/records").select("post_id", "value")
+    return spark.read.schema(RECORDS).parquet(f"{base}/records")
 
 
 # --- de-duplication ----------------------------------------------------------
@@ -229,6 +232,11 @@ def start_sentence_sentiment(messages: DataFrame, lexicon: Column, out: str, che
     return start_batch_sink(messages, handler, checkpoint, trigger=trigger)
 
 
+def topic_options(topic: str, servers: str | None) -> dict[str, str]:
+    """Options of a topic sink."""
+    return {"topic": topic, "kafka.bootstrap.servers": servers or ""}
+
+
 def read_topic(spark: SparkSession, topic: str, fmt: str = "kafka", **options: str) -> DataFrame:
     """Subscribe to a topic; the rows have the topic-record columns
     (key, value, topic, partition, offset, timestamp, timestampType).
@@ -241,12 +249,7 @@ def read_topic(spark: SparkSession, topic: str, fmt: str = "kafka", **options: s
 def start_sentence_console(messages: DataFrame, lexicon: Column, trigger: str | None = "60 seconds",
                            checkpoint: str | None = None) -> StreamingQuery:
     """Print each labelled sentence of the topic to the console as it arrives."""
-    writer = (labelled_topic_sentences(messages, lexicon).select("sentence", "label")
-              .writeStream.format("console").outputMode("append").option("truncate", "false"))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_console_sink(labelled_topic_sentences(messages, lexicon).select("sentence", "label"), checkpoint, trigger)
 
 
 def label_topic_sentences(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
@@ -271,3 +274,65 @@ def sentence_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     base = scratch_path(spark, "sentence-sentiment")
     run_to_end(label_topic_sentences(spark, tables_dir, base, trigger=None))
     return read_batches(spark, f"{base}/sentences", SENTENCE_COLUMNS)
+
+
+# --- publisher and labeller together -----------------------------------------
+
+def labelled_record_sentences(records: DataFrame, lexicon: Column) -> DataFrame:
+    """``(sentence, polarity, label)`` for every sentence of value-only records."""
+    rows = split_into_sentences(decoded_messages(records), [])
+    scored = sentiment.with_map_polarity(rows, "sentence", lexicon)
+    return scored.select("sentence", "polarity", sentiment.label_of(F.col("polarity")).alias("label"))
+
+
+def label_published_posts(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
+                          published: str | None = None, topic: str | None = None, servers: str | None = None,
+                          show: bool = False) -> StreamingQuery:
+    """Label the sentences of the records that :func:`publish_tracked_posts` publishes.
+
+    Records are read from the folder that the publisher has as ``out`` (here
+    ``published``, by default the same ``out``), or from ``topic`` of the broker at
+    ``servers``. Sentences are appended to ``out/sentences``, or printed with
+    ``show``. Only whole batches of the publisher are read, each once; the
+    labeller may start first and keeps its own ``out/labeller-checkpoint``.
+    """
+    lexicon = sentiment.lexicon_map(read_table(spark, tables_dir, "lexicon"))
+    if topic:
+        records = read_topic(spark, topic, **{"kafka.bootstrap.servers": servers or "", "startingOffsets": "earliest"})
+    else:
+        folder = f"{published or out}/records"
+        ensure_folder(spark, folder)
+        records = spark.readStream.schema(RECORDS).parquet(folder)
+    labelled, checkpoint = labelled_record_sentences(records, lexicon), f"{out}/labeller-checkpoint"
+    if show:
+        return start_console_sink(labelled, checkpoint, trigger)
+    return start_file_sink(labelled, f"{out}/sentences", checkpoint, trigger=trigger)
+
+
+def publish_and_label(spark: SparkSession, tables_dir: str, out: str, trigger: str | None = DEFAULT_INTERVAL,
+                      **options) -> list[StreamingQuery]:
+    """Start the publisher and the labeller on one ``out`` folder.
+
+    ``options`` may name a ``topic`` and its ``servers`` for the records in
+    between, and ``show`` for the labeller.
+    """
+    broker = {name: options[name] for name in ("topic", "servers") if name in options}
+    return [publish_tracked_posts(spark, tables_dir, out, trigger, **broker),
+            label_published_posts(spark, tables_dir, out, trigger, **options)]
+
+
+def live_tracked_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled sentences of all tracked posts, published and read back as two streams.
+
+    Both run side by side until the stored feed is published and every
+    published record is labelled.
+    """
+    base = scratch_path(spark, "live-sentiment")
+    publisher, labeller = publish_and_label(spark, tables_dir, base, trigger="0 seconds")
+    try:
+        publisher.processAllAvailable()
+        labeller.processAllAvailable()
+    finally:
+        publisher.stop()
+        labeller.stop()
+    return spark.read.schema("sentence string, polarity double, label string").parquet(f"{base}/sentences")

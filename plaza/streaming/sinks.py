@@ -33,6 +33,21 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     return _with_trigger(writer, trigger).start(path)
 
 
+def start_topic_sink(df: DataFrame, checkpoint: str, fmt: str = "kafka", trigger: str | None = None,
+                     options: dict[str, str] | None = None) -> StreamingQuery:
+    """Publish a ``value`` column to the topic that ``options`` name."""
+    writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).options(**(options or {}))
+    return _with_trigger(writer, trigger).start()
+
+
+def start_console_sink(df: DataFrame, checkpoint: str | None = None, trigger: str | None = None) -> StreamingQuery:
+    """Print every new row."""
+    writer = df.writeStream.format("console").outputMode("append").option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
+
+
 def start_batch_sink(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                      output_mode: str = "append", trigger: str | None = None) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` on every micro-batch."""

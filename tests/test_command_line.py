@@ -55,7 +55,17 @@ def test_a_running_publisher_picks_up_new_files(spark, make_tables, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(r.post_id for r in spark.read.parquet(f"{scratch}/records").collect()) == [1, 2]
+    assert sorted(bytes(r.value) for r in spark.read.parquet(f"{scratch}/records").collect()) == [b"Spark post 1", b"Spark post 2"]
+
+
+def test_publisher_and_labeller_from_the_command_line(spark, make_tables, scratch):
+    posts = [(i, dt.datetime(2026, 3, 2, 10, i), 100, "en", f"Spark is good. Post {i}") for i in range(3)]
+    d = make_tables(posts=posts, tracked_terms=[("spark",)], lexicon=[("good", 70)])
+    main(["publish_tracked_posts", d, "--out", scratch, "--param", "trigger=None"])
+    main(["label_published_posts", d, "--out", f"{scratch}/labels", "--param", "trigger=None",
+          "--param", f"published={scratch}"])
+    got = sorted((r.sentence, r.label) for r in spark.read.parquet(f"{scratch}/labels/sentences").collect())
+    assert got == [("Post 0", "Neutral"), ("Post 1", "Neutral"), ("Post 2", "Neutral"), *[("Spark is good.", "Positive")] * 3]
 
 
 def test_topic_sentences_from_the_command_line(spark, make_tables, scratch):

@@ -130,8 +130,9 @@ def test_sentence_sentiment(spark, make_tables):
 
 def test_ingest_tracked_posts(spark, make_tables):
     d = make_tables(posts=POSTS + [POSTS[0]], lexicon=LEXICON, tracked_terms=TERMS)
-    got = rows(feed_streams.ingest_tracked_posts(spark, d), "post_id")
-    assert got == [(1,), (1,), (2,), (5,)]
+    got = feed_streams.ingest_tracked_posts(spark, d)
+    assert got.columns == ["value"]
+    assert sorted(bytes(r.value).decode() for r in got.collect()) == sorted(POSTS[i][4] for i in (0, 0, 1, 4))
 
 
 def test_empty_tables_and_large_k(spark, make_tables):

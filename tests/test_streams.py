@@ -100,9 +100,10 @@ def test_ingest_publishes_each_delivery_once_across_restarts(spark, scratch):
     run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck, trigger=None))
     _append(spark, src, SECOND, POSTS)
     run_to_end(feed_streams.start_ingest(spark.readStream.schema(POSTS).parquet(src), terms, out, ck, trigger=None))
-    got = sorted((r.post_id, bytes(r.value)) for r in spark.read.parquet(out).collect())
-    assert got == [(1, b"vantro is good"), (2, b"Nothing here. #Vantro rocks"),
-                   (2, b"Nothing here. #Vantro rocks"), (4, b"late vantro post")]
+    published = spark.read.parquet(out)
+    assert published.columns == ["value"]
+    assert sorted(bytes(r.value) for r in published.collect()) == [
+        b"Nothing here. #Vantro rocks", b"Nothing here. #Vantro rocks", b"late vantro post", b"vantro is good"]
 
 
 def test_hour_windows_do_not_depend_on_the_session_time_zone(spark, data_root):
