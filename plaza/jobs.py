@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaza.plans import feed, friend_updates, friends, learning, reviews
+from plaza.plans import feed, friend_suggestions, friend_updates, friends, learning, reviews
 from plaza.streaming import feed_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -43,6 +43,7 @@ FRIEND_JOBS: dict[str, Job] = {
     "friend_list_drop_counts": friends.friend_list_drop_counts,
     "shared_friend_circles": friends.shared_friend_circles,
     "mutual_count_changes": friend_updates.mutual_count_changes,
+    "friend_recommendations_bounded": friend_suggestions.friend_recommendations_bounded,
 }
 
 REVIEW_JOBS: dict[str, Job] = {
@@ -75,6 +76,8 @@ REVIEW_JOBS: dict[str, Job] = {
     "review_quarantine": reviews.review_quarantine,
     "business_quarantine": reviews.business_quarantine,
     "review_activity_by_business_hour": reviews.review_activity_by_business_hour,
+    "business_rating_trend": reviews.business_rating_trend,
+    "adjusted_business_ratings": reviews.adjusted_business_ratings,
 }
 
 FEED_JOBS: dict[str, Job] = {
@@ -99,6 +102,8 @@ FEED_JOBS: dict[str, Job] = {
     "live_tracked_sentiment": feed_streams.live_tracked_sentiment,
     "repeated_posts": feed.repeated_posts,
     "topic_redeliveries": feed.topic_redeliveries,
+    "watermark_losses": feed.watermark_losses,
+    "complaint_words_by_term": feed.complaint_words_by_term,
 }
 
 JOBS: dict[str, Job] = {**FRIEND_JOBS, **REVIEW_JOBS, **FEED_JOBS}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from plaza.functions import sentiment
 from plaza.functions.text import hashtags, sentences
+from plaza.operators.ordered import max_before
 from plaza.operators.ranking import top_k_per_group
+from plaza.session import RoundTables
 from plaza.sources.tables import read_table
 from plaza.sources.topic import payload_is_valid, quarantine_messages
 
@@ -204,3 +206,67 @@ def topic_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (m.join(prev, ["topic", "partition", "offset"])
             .where(F.col("value").isNotNull() & (F.col("value") == F.col("prev")))
             .select("topic", "partition", "offset"))
+
+
+# --- late posts --------------------------------------------------------------
+
+def watermark_losses(spark: SparkSession, tables_dir: str,
+                     delays: tuple[int, ...] = (0, 1, 10, 60, 360, 1440, 2880)) -> DataFrame:
+    """What a stream would lose at each candidate watermark delay, in minutes.
+
+    A delivery is late by how far its post's creation lies behind the newest
+    creation time that arrived strictly before it. That running maximum spans the
+    whole feed; it is taken in ranges of the arrival time. A post is lost if all
+    its deliveries are too late. One pass over the deliveries serves all delays.
+    """
+    tables = RoundTables(spark, "late-posts")
+    created = (read_table(spark, tables_dir, "posts").groupBy("post_id").agg(F.min("created_at").alias("created_at")))
+    deliveries = tables.keep(read_table(spark, tables_dir, "post_arrivals").join(created, "post_id"))
+    newest = max_before(deliveries, "arrived_at", "created_at", "newest", tables)
+    lag = F.greatest(F.unix_micros("newest") - F.unix_micros("created_at"), F.lit(0).cast("long"))
+    # Without an earlier delivery the lag is 0.
+    lagged = deliveries.join(newest, "arrived_at").select("post_id", F.coalesce(lag, F.lit(0).cast("long")).alias("lag"))
+    limits = {minutes: minutes * 60_000_000 for minutes in delays}
+    per_post = lagged.groupBy("post_id").agg(
+        F.count("*").alias("n"), F.min("lag").alias("least"),
+        *[F.count_if(F.col("lag") > limit).alias(f"late_{minutes}") for minutes, limit in limits.items()])
+    totals = per_post.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("deliveries"),
+        F.array(*[F.struct(F.lit(minutes).cast("long").alias("delay_minutes"),
+                           F.coalesce(F.sum(f"late_{minutes}"), F.lit(0)).cast("long").alias("late_deliveries"),
+                           F.count_if(F.col("least") > limit).alias("lost_posts"))
+                  for minutes, limit in limits.items()]).alias("by_delay"))
+    return (totals.select("deliveries", F.explode("by_delay").alias("d"))
+            .select("d.delay_minutes", "deliveries", "d.late_deliveries", "d.lost_posts"))
+
+
+# --- complaints --------------------------------------------------------------
+
+def complaint_words_by_term(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Words that negative posts about a tracked term hold more often than its other posts.
+
+    Of a term's N negative and M other posts, n and m hold a word; its excess is
+    n/N - m/M. Within one term that is ordered like the whole number n*M - m*N, so
+    no rounding decides a tie.
+    """
+    terms = read_table(spark, tables_dir, "tracked_terms").select(F.lower("term").alias("term")).distinct()
+    lexicon = _lexicon(spark, tables_dir)
+    words = F.array_distinct(sentiment.polarity_tokens(F.col("text"))).alias("words")
+    # Few posts mention a term, so only those are scored and rid of copies.
+    wanted = terms.agg(F.collect_set("term")).scalar()
+    tracked = unique_posts(read_table(spark, tables_dir, "posts").where("text is not null")
+                           .where(F.arrays_overlap(sentiment.polarity_tokens(F.col("text")), wanted)), ["text"])
+    scored = (sentiment.with_map_polarity(tracked, "text", sentiment.lexicon_map(lexicon))
+              .select("post_id", (F.col("polarity") < 0).alias("negative"), words))
+    mentions = scored.select("negative", "words", F.explode(F.array_intersect("words", wanted)).alias("term"))
+    negative, other = F.count_if("negative").cast("decimal(38,0)"), F.count_if(~F.col("negative")).cast("decimal(38,0)")
+    posts = mentions.groupBy("term").agg(negative.alias("all_negative"), F.greatest(other, F.lit(1)).alias("all_other"))
+    counts = (mentions.select("term", "negative", F.explode("words").alias("word"))
+              .groupBy("term", "word").agg(negative.alias("n"), other.alias("m")))
+    known = lexicon.select("word").unionByName(terms.select(F.col("term").alias("word")))
+    lead = (F.col("n") * F.col("all_other") - F.col("m") * F.col("all_negative")).cast("decimal(38,0)")
+    ahead = counts.join(known, "word", "left_anti").join(posts, "term").withColumn("lead", lead).where("lead > 0")
+    ranked = top_k_per_group(ahead, ["term"], [F.desc("lead"), F.asc("word")], k)
+    return ranked.select(
+        "term", "rank", "word", F.col("n").cast("long").alias("negative_posts"), F.col("m").cast("long").alias("other_posts"),
+        (F.col("lead").cast("double") / F.col("all_negative").cast("double") / F.col("all_other").cast("double")).alias("excess"))

@@ -7,11 +7,13 @@ becomes one pre-aggregated row long before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaza.functions.places import category_list, in_place, in_place_ignore_case, state_of
+from plaza.operators.least_squares import left_effects
 from plaza.operators.ranking import top_k, top_k_per_group
+from plaza.session import RoundTables
 from plaza.sources.reviews import (BUSINESS_COLUMNS, REVIEW_COLUMNS, complete_businesses,
                                    profile_fields, quarantine_businesses, quarantine_reviews,
                                    rated_reviews)
@@ -358,3 +360,43 @@ def review_activity_by_business_hour(spark: SparkSession, tables_dir: str) -> Da
     return (_reviews(spark, tables_dir).select("business_id", "review_id").distinct().join(times, "review_id")
             .groupBy("business_id", F.window("reviewed_at", "1 hour").start.alias("window_start"))
             .agg(F.count("*").alias("reviews")))
+
+
+# --- ratings over time and among reviewers -----------------------------------
+
+def business_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings of each business and day beside all its earlier ones.
+
+    A review counts at the first time known for it; reviews without one are left
+    out. Rows are first added up per business and day, so the history of the most
+    reviewed business is one row for each day.
+    """
+    # One exchange by review id serves both the removal of repeats and the join.
+    rated = _rated(spark, tables_dir).repartition("review_id").distinct()
+    times = (read_table(spark, tables_dir, "review_times").where("reviewed_at is not null")
+             .groupBy("review_id").agg(F.min("reviewed_at").alias("at")))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("at") / 86_400_000_000).cast("int"))
+    daily = (rated.join(times, "review_id").groupBy("business_id", day.alias("day"))
+             .agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars")))
+    earlier = Window.partitionBy("business_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (daily.withColumn("earlier_reviews", F.coalesce(F.sum("reviews").over(earlier), F.lit(0).cast("long")))
+            .withColumn("earlier_stars", F.sum("stars").over(earlier))
+            .select("business_id", "day", "reviews", (F.col("stars") / F.col("reviews")).alias("avg_stars"),
+                    "earlier_reviews", F.try_divide("earlier_stars", "earlier_reviews").alias("earlier_avg_stars")))
+
+
+def adjusted_business_ratings(spark: SparkSession, tables_dir: str, penalty: float = 5.0) -> DataFrame:
+    """Mean stars of each business, plain and with its reviewers' strictness taken out.
+
+    Distinct rated rows are explained by their overall mean, an effect of the
+    business and one of the reviewer, both drawn towards zero by ``penalty``.
+    ``adjusted_stars`` is the mean plus the effect of the business.
+    """
+    tables = RoundTables(spark, "distinct-ratings")
+    rated = tables.keep(_rated(spark, tables_dir).distinct())
+    mean = rated.agg(F.avg("stars")).first()[0] or 0.0
+    effects = left_effects(rated.withColumn("off", F.col("stars") - mean), "business_id", "user_id", "off", penalty)
+    tables.release(keep_last=0)
+    return effects.select("business_id", F.col("rows").alias("reviews"),
+                          (F.col("total") / F.col("rows") + mean).alias("avg_stars"),
+                          (F.col("effect") + mean).alias("adjusted_stars"))

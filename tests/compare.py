@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["friend_lists", "friend_list_updates", "review_times", "profiles", "businesses", "reviews", "posts", "topic_messages",
+TABLES = ["friend_lists", "friend_list_updates", "review_times", "profiles", "businesses", "reviews", "posts", "post_arrivals", "topic_messages",
           "post_labels", "lexicon", "tracked_terms"]
 
 
