@@ -26,5 +26,5 @@ def state_of(address: Column) -> Column:
 
 def category_list(categories: Column) -> Column:
     """``List(A, B)`` text as an array of categories, empty pieces dropped."""
-    inner = F.regexp_replace(F.regexp_replace(categories, r"^List\(", ""), r"\)$", "")
+    inner = F.regexp_replace(F.regexp_replace(categories, r"^List\(", ""), r"\)\z", "")
     return F.filter(F.split(inner, ", "), lambda c: c != F.lit(""))

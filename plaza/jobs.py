@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaza.plans import feed, friend_suggestions, friend_updates, friends, learning, reviews
+from plaza.plans import feed, friend_suggestions, friend_updates, friends, learning, reviews, text_reports
 from plaza.streaming import feed_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -76,6 +76,7 @@ REVIEW_JOBS: dict[str, Job] = {
     "review_quarantine": reviews.review_quarantine,
     "business_quarantine": reviews.business_quarantine,
     "review_activity_by_business_hour": reviews.review_activity_by_business_hour,
+    "text_reports": text_reports.text_reports,
     "business_rating_trend": reviews.business_rating_trend,
     "adjusted_business_ratings": reviews.adjusted_business_ratings,
 }
@@ -108,6 +109,9 @@ FEED_JOBS: dict[str, Job] = {
 
 JOBS: dict[str, Job] = {**FRIEND_JOBS, **REVIEW_JOBS, **FEED_JOBS}
 
+# Jobs that write folders of their own: job(spark, tables_dir, out=..., layout=..., **params).
+FOLDER_JOBS = {"text_reports"}
+
 # Streams that run until they are stopped: stream(spark, tables_dir, out, **params).
 STREAMS: dict[str, Callable[..., StreamingQuery | list[StreamingQuery]]] = {
     "publish_tracked_posts": feed_streams.publish_tracked_posts,

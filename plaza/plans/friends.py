@@ -51,7 +51,8 @@ def run_read_friend_lists(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 # --- mutual friends ----------------------------------------------------------
 
-def _requested_pairs(spark: SparkSession, pairs) -> DataFrame:
+def requested_pairs(spark: SparkSession, pairs) -> DataFrame:
+    """Pairs of ids, in either order, as distinct ``user_a < user_b`` rows."""
     rows = [(int(a), int(b)) for a, b in pairs if int(a) != int(b)]
     return spark.createDataFrame(rows, "x bigint, y bigint").select(
         F.least("x", "y").alias("user_a"), F.greatest("x", "y").alias("user_b")).distinct()
@@ -66,7 +67,7 @@ def mutual_friends_for_pairs(spark: SparkSession, tables_dir: str, pairs=None) -
     listed = adjacency.listings(_lines(spark, tables_dir))
     two_way = graph.two_way_edges(listed)
     if pairs is not None:
-        two_way = two_way.join(_requested_pairs(spark, pairs), ["user_a", "user_b"], "left_semi")
+        two_way = two_way.join(requested_pairs(spark, pairs), ["user_a", "user_b"], "left_semi")
     return graph.common_member_lists(two_way, listed)
 
 

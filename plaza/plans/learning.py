@@ -64,20 +64,24 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, seed: int = 7,
     fifth of the labelled posts, chosen by a seeded hash of the post id, is
     withheld and flagged ``held_out``; the model learns from the rest, from
     the text alone: hashed presence of terms (negation-marked tokens) and a
-    multinomial logistic regression.
+    multinomial logistic regression. Without a label to learn from, every post
+    is neutral.
     """
     posts = unique_posts(read_table(spark, tables_dir, "posts"), ["lang", "text"]).where(F.col("text").isNotNull())
     labels = majority_labels(read_table(spark, tables_dir, "post_labels"))
     labelled = (posts.join(labels, "post_id")
                 .withColumn("held_out", held_out(["post_id"], seed, 5))
                 .withColumn("y", _label_code(F.col("label"))))
+    english = posts.where(F.col("lang") == "en")
+    if labelled.where(~F.col("held_out")).isEmpty():
+        return english.join(labelled.where("held_out").select("post_id", "held_out"), "post_id", "left").select(
+            "post_id", F.lit("neutral").alias("label"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
         LogisticRegression(labelCol="y", featuresCol="features", family="multinomial",
                            regParam=reg_param, elasticNetParam=0.0, maxIter=50),
     ])
     model = pipeline.fit(sentiment_features(labelled.where(~F.col("held_out"))))
-    english = posts.where(F.col("lang") == "en")
     flagged = english.join(labelled.where(F.col("held_out")).select("post_id", "held_out"),
                            "post_id", "left")
     scored = model.transform(sentiment_features(flagged))

@@ -16,6 +16,16 @@ def text_field(col: Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit(""))
 
 
+def number_text(col: Column) -> Column:
+    """A double as the shortest decimal that reads back equal, such as ``5.0``.
+
+    Java before 19 may print one digit too many; 15 decimals are tried first then.
+    """
+    text, rounded = col.cast("string"), col.cast("decimal(38,15)")
+    shorter = F.regexp_replace(rounded.cast("string"), r"(?<=[0-9])0+\z", "")
+    return F.when((F.length(text) > 17) & ~text.contains("E") & (rounded.cast("double") == col), shorter).otherwise(text)
+
+
 def list_text(col: Column) -> Column:
     """Comma-joined list; an empty list gives an empty string."""
     return F.coalesce(F.array_join(col, ","), F.lit(""))

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from plaza import jobs
 from plaza.__main__ import main, parameter
+from plaza.sources.text_files import number_text
 from plaza.streaming import feed_streams
 
 ADJACENCY = [(1, "2,3"), (2, "1,3"), (3, "1,2")]
@@ -38,6 +41,31 @@ def test_impossible_requests_end_at_once(arguments):
         main(arguments)
 
 
+def test_four_reports_in_one_run(spark, make_tables, scratch):
+    d = make_tables(friend_lists=ADJACENCY, businesses=[("b1", "1 Elm, PALO ALTO", "List(A, B)"), ("b1", "0 Elm", None)],
+                    reviews=[("r1", "u1", "b1", 5.0), ("r2", "u2", "b1", 4.0), ("r3", "u2", "b2", 1.0)])
+    run = ["text_reports", d, "--param", "pairs=[(3, 1)]", "--param", "k=1", "--param", "place=palo"]
+    main([*run, "--out", f"{scratch}/text"])
+    main([*run, "--out", f"{scratch}/csv", "--layout", "csv"])
+    with pytest.raises(AnalysisException):
+        main([*run, "--out", f"{scratch}/text"])
+
+    def lines(layout):
+        return {name: sorted(r.value for r in spark.read.text(f"{scratch}/{layout}/{name}").collect())
+                for name in ("mutual_friends", "top_pairs", "top_businesses", "place_ratings")}
+
+    assert lines("text") == {"mutual_friends": ["1,3\t2"], "top_pairs": ["1,2\t1"], "top_businesses": ["b1\t0 Elm,4.5"],
+                             "place_ratings": ["u1\t5.0", "u2\t4.0"]}
+    assert lines("csv") == {"mutual_friends": ['"1,3",2'], "top_pairs": ['"1,2",1'], "top_businesses": ['b1,"0 Elm,4.5"'],
+                            "place_ratings": ["u1,5.0", "u2,4.0"]}
+
+
+def test_numbers_print_as_python_prints_them(spark):
+    values = [a / b for a in range(1, 60) for b in range(1, 60) if 1 <= a / b <= 5] + [2.0e-3, 1.0, 123456789.125]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", number_text(F.col("v")).alias("t")).collect()
+    assert [r for r in got if r.t != repr(r.v) and "E" not in r.t] == []
+
+
 def test_layouts_belong_to_jobs():
     assert set(jobs.TEXT_LAYOUTS) | set(jobs.CSV_LAYOUTS) <= set(jobs.JOBS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,3 +50,9 @@ def test_recommendations_skip_reviewed_businesses(spark, data_root):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("top"))
     assert per_user.where((F.col("n") > 5) | (F.col("n") != F.col("top"))).count() == 0
     assert recs.count() > 0
+
+
+def test_classifier_without_labels_calls_every_post_neutral(spark, make_tables):
+    at = dt.datetime(2026, 3, 2)
+    d = make_tables(posts=[(1, at, 1, "en", "good"), (2, at, 1, "fr", "bon"), (3, at, 1, "en", None)])
+    assert [tuple(r) for r in learning.sentiment_classifier(spark, d).collect()] == [(1, "neutral", False)]

@@ -54,3 +54,10 @@ def test_rules_match_plain_python(spark, batch):
         assert r.t == TOKEN.findall(text.lower()), text
         assert r.h == regex.findall(r"#([\p{L}\p{N}_]+)", text.lower()), text
         assert r.polarity == py_polarity(text), text
+
+
+def test_only_the_last_bracket_of_a_category_text_is_cut(spark):
+    from plaza.functions.places import category_list
+    texts = [("List(A, B)",), ("List(A, B)\n",), ("A",), ("List()",)]
+    got = spark.createDataFrame(texts, "c string").select(category_list(F.col("c")).alias("l")).collect()
+    assert [r.l for r in got] == [["A", "B"], ["A", "B)\n"], ["A"], []]
