@@ -18,6 +18,11 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "labels"))
 
 
+def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``benchmark``: item_id, text."""
+    return spark.read.parquet(table_path(tables_dir, "benchmark"))
+
+
 def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``embeddings``: vec_id, embedding (array of float), label."""
     return spark.read.parquet(table_path(tables_dir, "embeddings"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaza.llm import bpe_reuse, exact_topk, inputs, licenses, line_dedup, neighbours, packing, quality, sharding, simhash, toxicity
+from plaza.llm import (bpe_reuse, exact_dedup, exact_topk, importance, inputs, licenses, line_dedup, neighbours, packing, quality,
+                       sharding, simhash, toxicity)
 
 # Shards that the corpus is taken to be stored in, by checksum of the text.
 OLD_SHARDS = 6
@@ -89,3 +90,16 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(inputs.read_documents(spark, tables_dir))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and which one stays."""
+    docs = inputs.read_documents(spark, tables_dir).select("doc_id", "text")
+    return exact_dedup.exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document weighed by its likeness to the benchmark texts, and the twentieth drawn."""
+    docs = inputs.read_documents(spark, tables_dir).select("doc_id", "text")
+    drawn = importance.importance_sample(docs, inputs.read_benchmark(spark, tables_dir))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
