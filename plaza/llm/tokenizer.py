@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -52,6 +54,7 @@ class ByteBpe:
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self.special = set(special)
+        self.vocabulary_json = vocabulary_json
         self.encodings = [tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
                           for pattern in (SPLIT, SPLIT_SINGLE_SPACES)]
         self.token_bytes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
@@ -64,7 +67,19 @@ class ByteBpe:
         """Token ids (uint32); special tokens written out in the text count as such."""
         encoding = self.encodings[_MEETING_SPACES.search(text) is None]
         special = self.special if any(s in text for s in self.special) else set()
-        return encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+        try:
+            return encoding.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+        except ValueError:
+            # The pattern gives up on a million white-space characters in a row.
+            return np.array(self.any_text.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def any_text(self) -> Tokenizer:
+        """The slower encoder, which has no such limit."""
+        encoder = Tokenizer.from_str(self.vocabulary_json)
+        encoder.no_truncation()
+        encoder.no_padding()
+        return encoder
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 of the decoded text; broken byte sequences become U+FFFD."""
