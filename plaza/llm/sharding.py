@@ -6,9 +6,9 @@ one. The cheapest flow says how many bytes go from where to where. The rows of
 each old shard stand in a fixed order, cut into blocks of bounded size; the
 flow cuts that order into stretches, one for each new shard.
 
-Equal texts stand beside each other and stay together, except for texts whose
-copies take more than ``GROUP_SHARE`` of a shard: these are spread, so that
-one popular text can neither fill a task nor unbalance a shard.
+Equal texts stand beside each other and stay together. Only a text whose copies
+alone take more of a shard than the permitted imbalance is spread, so that it can
+neither fill a task nor unbalance a shard.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from plaza.session import RoundTables, scratch_path
 
-GROUP_SHARE = 0.005
 BLOCK_BYTES = 16 << 20
 # Blocks of an old shard; bounds the tables of block sizes that are broadcast.
 MAX_BLOCKS = 100_000
@@ -99,7 +98,8 @@ def _stretch_target(stretches: list[Stretch], last_byte: Column) -> Column:
     return target
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int = 8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def reshard(docs: DataFrame, old_shard: Column, shards: int = 8, doc_id: str = "doc_id", text: str = "text",
+            imbalance: float = 0.05) -> DataFrame:
     """Move ``docs`` from the shards of ``old_shard`` to ``shards`` equal ones.
 
     Rows of every shard that gives or takes rows are written as one folder per
@@ -107,6 +107,8 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 8, doc_id: str = "
     rows with ``old_shard``, ``shard``, ``size`` (bytes of the text plus one) and
     ``slot`` (place in the shard, from 0 without gaps). These columns are replaced
     if ``docs`` has them. A null text has size one; a null old shard counts as 0.
+    ``imbalance`` is the share of a shard's bytes by which shards may differ. Rows
+    that are equal in id and text have no fixed order among their slots.
     """
     tables = RoundTables(docs.sparkSession, "resharding")
     hashed = F.xxhash64(F.col(text))
@@ -115,9 +117,9 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 8, doc_id: str = "
              .withColumn("old_shard", F.coalesce(old_shard, F.lit(0)).cast("int")))
     sizes = {r[0]: r[1] for r in sized.groupBy("old_shard").agg(F.sum("size")).collect()}
     total = sum(sizes.values())
-    # At most shards / GROUP_SHARE texts can be this large.
+    # At most shards / imbalance texts can be this large.
     popular = [r[0] for r in sized.groupBy(hashed.alias("h")).agg(F.sum("size").alias("n"))
-               .where(F.col("n") > GROUP_SHARE * total / shards).select("h").collect()]
+               .where(F.col("n") > imbalance * total / shards).select("h").collect()]
     block_bytes = max(BLOCK_BYTES, total // MAX_BLOCKS)
     order = F.when(hashed.isin(popular), F.xxhash64(F.col(doc_id), F.lit(1))).otherwise(hashed) if popular else hashed
     blocks = total // block_bytes + 1
