@@ -8,8 +8,9 @@ part is kept from falling below zero.
 
 A feature is a whole word or the first four or five bytes of one, ASCII
 letters lower-cased. Every feature that several toxic texts hold is counted over
-the whole corpus; all that are clearly over-represented in toxic texts are kept,
-and the classifier weighs them.
+the whole corpus. The classifier weighs all whose number of toxic texts chance does
+not explain, given how many features were looked at; a rare word that only toxic
+texts hold is among them in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -164,17 +165,26 @@ def fit_non_negative_pu(toxic: Presence, unlabelled: Presence, prior: float, ste
     return weights[:-1], float(weights[-1])
 
 
+def log_chance(held: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Logarithm of (a close upper bound of) the chance that a Poisson count with
+    mean ``expected`` reaches ``held``; 0 where it is no more than expected."""
+    log_factorial = np.append(0, np.cumsum(np.log(np.arange(1, int(held.max(initial=0)) + 1))))
+    rest = 1 - np.minimum(expected / (held + 1), 0.999)
+    tail = held * np.log(expected) - expected - log_factorial[held] - np.log(rest)
+    return np.where(held > expected, np.minimum(tail, 0), 0.0)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelled: int = 8000,
-                 min_excess: float = 5.0) -> ToxicityModel:
+                 false_features: float = 0.1) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) rows and the texts of ``docs``.
 
     Only rows with ``toxic = 1`` name examples; the other labels give the class
     prior alone. The classifier is fitted on at most ``max_toxic`` toxic and
     ``max_unlabelled`` other texts, both chosen by a hash of their ids. The
-    features are counted over every text of ``docs``; a feature stays if toxic
-    texts hold it more often than chance by ``min_excess`` standard deviations,
-    which keeps out words that single toxic texts happen to repeat. Without a toxic example
-    the model scores every text with the prior, 0 if that is unknown too.
+    features are counted over every text of ``docs``. Were toxic texts no different,
+    ``false_features`` would be chosen on average, by chance. One text alone
+    can never tell, so features of a single toxic text are not counted. Without a
+    toxic example the model scores every text with the prior, 0 if that is unknown too.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -216,8 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_
     at, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
     held = np.bincount(at[is_toxic[row]], minlength=len(features))
     expected = is_toxic.sum() * (everywhere + 1) / (texts + 1)
-    excess = (held - expected) / np.sqrt(expected + 1)
-    best = np.flatnonzero(excess >= min_excess)
+    best = np.flatnonzero(log_chance(held, expected) <= np.log(false_features / len(features)))
     place = np.full(len(features), -1)
     place[best] = np.arange(len(best))
     chosen = place[at] >= 0
