@@ -6,10 +6,12 @@ it anywhere in the corpus. A document is the mean of its words' vectors. A
 two-layer network maps it to a probability, which a temperature fitted on
 withheld rows calibrates.
 
-The vocabulary is closed and small, so the word vectors have a fixed size
-however large the corpus is: words of up to four bytes and runs of marks keep
-their identity (hashed), longer words are known by their form, that is
-letter case, length and whether they repeat the word before.
+Two vocabularies stand side by side. Every word and mark run has an index vector of
+its own, drawn from its 64-bit hash, and a context vector; contexts are kept in a
+table of fixed size, where rare words may share a place (hash embeddings, Svenstrup
+et al., 2017). The second vocabulary is small and tells the form of a text: short
+words and marks by name, longer words by letter case, length and whether they repeat
+the word before. So the vectors have a fixed size however large the corpus is.
 """
 
 from __future__ import annotations
@@ -30,21 +32,33 @@ VOCABULARY = 1024
 FORMS, SHORT_WORDS = 64, 512
 DIMENSIONS = 64
 SEED = 7
+# Places for context vectors of whole words, and their length (a power of two).
+PLACES, WORD_DIMENSIONS = 1 << 15, 32
+# Entries of +1 or -1 in a word's index vector.
+SIGNS = 4
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """Vectors of the forms, and context vectors of whole words by place."""
+
+    forms: np.ndarray
+    contexts: np.ndarray
 
 
 @dataclass(frozen=True)
 class QualityModel:
     """Word vectors, input scaling, the two layers and the temperature."""
 
-    words: np.ndarray
+    words: WordVectors
     mean: np.ndarray
     spread: np.ndarray
     layers: tuple
     temperature: float
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, vocabulary code) of every word and mark run, in text order."""
+def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, form code, hash) of every word and mark run, in text order."""
     row, start, end, kind = tokens(data, offsets)
     h = SpanHasher(data)(start, end)
     upper = np.append(0, np.cumsum((data >= 65) & (data <= 90)))
@@ -59,7 +73,26 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     code = np.where(word & (size <= 4), FORMS + h % np.uint64(SHORT_WORDS), form)
     code = np.where(word & repeated, 24 + form, code)
     marks = FORMS + SHORT_WORDS + h % np.uint64(VOCABULARY - FORMS - SHORT_WORDS)
-    return row, np.where(word, code, marks).astype(np.int64)
+    return row, np.where(word, code, marks).astype(np.int64), h
+
+
+def _index_entries(h: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(dimension, sign) of each entry of the words' index vectors."""
+    for entry in range(SIGNS):
+        bits = h >> np.uint64(8 * entry + 16)
+        yield (bits % np.uint64(WORD_DIMENSIONS)).astype(np.int64), 1.0 - 2.0 * (bits >> np.uint64(7) & np.uint64(1)).astype(float)
+
+
+def _word_contexts(row: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Index vectors one and two words away, added up by the place of each word."""
+    place = (h % np.uint64(PLACES)).astype(np.int64) * WORD_DIMENSIONS
+    at, signs = [], []
+    for dimension, sign in _index_entries(h):
+        for gap in (1, 2):
+            same = row[gap:] == row[:-gap]
+            at += [(place[:-gap] + dimension[gap:])[same], (place[gap:] + dimension[:-gap])[same]]
+            signs += [sign[gap:][same], sign[:-gap][same]]
+    return np.bincount(np.concatenate(at), np.concatenate(signs), PLACES * WORD_DIMENSIONS)
 
 
 def _index_vectors() -> np.ndarray:
@@ -73,59 +106,72 @@ def _index_vectors() -> np.ndarray:
 
 
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum over a task's texts of the index vectors one and two words away."""
-    beside = np.zeros(VOCABULARY * VOCABULARY, np.int64)
+    """Sum over a task's texts of the index vectors one and two words away:
+    one row for each form code, then one for each place of a word."""
+    beside, contexts = np.zeros(VOCABULARY * VOCABULARY, np.int64), np.zeros(PLACES * WORD_DIMENSIONS)
     for batch in batches:
         for _, offsets, data in text_runs(batch.column(0)):
-            row, code = word_codes(data, offsets)
+            row, code, h = word_codes(data, offsets)
+            contexts += _word_contexts(row, h)
             for gap in (1, 2):
                 same = row[gap:] == row[:-gap]
                 beside += np.bincount((code[:-gap] * VOCABULARY + code[gap:])[same], minlength=len(beside))
     counts = beside.reshape(VOCABULARY, VOCABULARY)
-    sums = (counts + counts.T) @ _index_vectors()
-    seen = np.flatnonzero(np.abs(sums).sum(axis=1))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(seen.astype(np.int32)), *[pa.array(sums[seen, d]) for d in range(DIMENSIONS)]],
-        ["code", *[f"v{d}" for d in range(DIMENSIONS)]])
+    forms = (counts + counts.T) @ _index_vectors()
+    for first, sums in ((0, forms), (VOCABULARY, contexts.reshape(PLACES, WORD_DIMENSIONS).astype(np.int64))):
+        seen = np.flatnonzero(np.abs(sums).sum(axis=1))
+        ends = np.arange(len(seen) + 1, dtype=np.int32) * sums.shape[1]
+        yield pa.RecordBatch.from_arrays([pa.array((first + seen).astype(np.int32)),
+                                          pa.ListArray.from_arrays(pa.array(ends), pa.array(sums[seen].ravel()))], ["code", "sums"])
 
 
-def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Unit-length vectors of all vocabulary codes from every text (one column).
+def word_vectors(texts: DataFrame) -> WordVectors:
+    """Unit-length vectors from every text (one column); the tables have a fixed size.
 
-    Each is the direction of the word's context plus its own index vector, so
-    that a word without context still has one. The table has a fixed size.
+    That of a form is the direction of its context plus its own index vector, so
+    that one without context still has a vector.
     """
-    columns = [f"v{d}" for d in range(DIMENSIONS)]
-    schema = ", ".join(["code int", *[f"{c} long" for c in columns]])
-    sums = (texts.mapInArrow(_context_sums, schema).groupBy("code")
-            .agg(*[F.sum(c).alias(c) for c in columns]).collect())
-    context = np.zeros((VOCABULARY, DIMENSIONS))
-    for r in sums:
-        context[r[0]] = r[1:]
+    at = F.col("sums")
+    added = (texts.mapInArrow(_context_sums, "code int, sums array<long>").groupBy("code")
+             .agg(*[F.sum(F.get(at, d)).alias(f"v{d}") for d in range(DIMENSIONS)]).toArrow())
+    sums = np.column_stack([added[f"v{d}"].fill_null(0).to_numpy() for d in range(DIMENSIONS)]).astype(float)
+    code = added["code"].to_numpy()
+    forms, contexts = np.zeros((VOCABULARY, DIMENSIONS)), np.zeros((PLACES, WORD_DIMENSIONS))
+    forms[code[code < VOCABULARY]] = sums[code < VOCABULARY]
+    contexts[code[code >= VOCABULARY] - VOCABULARY] = sums[code >= VOCABULARY, :WORD_DIMENSIONS]
 
     def unit(rows):
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
-    return unit(unit(context) + unit(_index_vectors().astype(float)))
+    return WordVectors(unit(unit(forms) + unit(_index_vectors().astype(float))), unit(contexts).astype(np.float32))
 
 
-def _document_vectors(column: pa.Array, words: np.ndarray) -> np.ndarray:
-    """Mean word vector of each text; zero for a text without words."""
-    pooled = np.zeros((len(column), words.shape[1]))
+def _document_vectors(column: pa.Array, words: WordVectors) -> np.ndarray:
+    """Mean form vector, mean context vector and mean index vector of each text's
+    words, side by side; zero for a text without words."""
+    pooled = np.zeros((len(column), DIMENSIONS + 2 * WORD_DIMENSIONS))
     for first, offsets, data in text_runs(column):
-        row, code = word_codes(data, offsets)
+        row, code, h = word_codes(data, offsets)
         rows = len(offsets) - 1
         for part in range(0, rows, 256):
             lo, hi = np.searchsorted(row, [part, part + 256])
             size = min(256, rows - part)
-            counts = np.bincount((row[lo:hi] - part) * VOCABULARY + code[lo:hi],
-                                 minlength=size * VOCABULARY).reshape(size, VOCABULARY)
+            near, out = row[lo:hi] - part, pooled[first + part:first + part + size]
+            counts = np.bincount(near * VOCABULARY + code[lo:hi], minlength=size * VOCABULARY).reshape(size, VOCABULARY)
             total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-            pooled[first + part:first + part + size] = (counts / total) @ words
+            out[:, :DIMENSIONS] = (counts / total) @ words.forms
+            if lo == hi:
+                continue
+            texts, begins = np.unique(near, return_index=True)
+            context = np.add.reduceat(words.contexts[(h[lo:hi] % np.uint64(PLACES)).astype(np.int64)], begins, dtype=np.float64)
+            out[texts, DIMENSIONS:-WORD_DIMENSIONS] = context / total[texts]
+            for dimension, sign in _index_entries(h[lo:hi]):
+                own = np.bincount(near * WORD_DIMENSIONS + dimension, sign, size * WORD_DIMENSIONS)
+                out[:, -WORD_DIMENSIONS:] += own.reshape(size, WORD_DIMENSIONS) / total
     return pooled
 
 
-def document_vector(text: Column, words: np.ndarray) -> Column:
+def document_vector(text: Column, words: WordVectors) -> Column:
     """Pooled word vectors as an array column."""
 
     def pool(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -190,10 +236,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20000) -
             .select("doc_id", "quality", document_vector(F.col("text"), words).alias("vector"))
             .toArrow().sort_by("doc_id"))
     y = rows["quality"].to_numpy().astype(float)
-    mean, spread = np.zeros(DIMENSIONS), np.ones(DIMENSIONS)
+    size = DIMENSIONS + 2 * WORD_DIMENSIONS
+    mean, spread = np.zeros(size), np.ones(size)
     if len(rows) < 5 or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
-        flat = (np.zeros((DIMENSIONS, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
+        flat = (np.zeros((size, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
         return QualityModel(words, mean, spread, flat, 1.0)
     x = matrix(rows["vector"])
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-6

@@ -48,6 +48,15 @@ def test_encoding_equals_the_tokenizers_library(spark, vocabulary):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + " \n" * 700_000 + " b"])
+def test_any_length_of_white_space_is_encoded(spark, vocabulary, text):
+    ids = vocabulary.encode(text, add_special_tokens=False).ids
+    docs = table(spark, [(1, text), (2, "next")])
+    got = {r.doc_id: r for r in bpe_reuse.encode_documents(docs).collect()}
+    assert (got[1].n_tokens, got[1].ids_sha256) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+    assert packing.pack_documents(docs).where("doc_id = 1").first().doc_tokens == len(ids) + 1
+
+
 def test_packed_pieces_hold_every_id_once(spark, vocabulary):
     rows = [(i, t) for i, (_, t) in enumerate(odd_texts())]
     got = packing.pack_documents(table(spark, rows), size=64).collect()
@@ -179,6 +188,27 @@ def test_resharding_balances_bytes_and_moves_little(spark):
         assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
 
 
+@pytest.mark.parametrize("others", [300, 3000])
+def test_equal_texts_stay_together_in_corpora_of_any_size(spark, others):
+    rng = random.Random(others)
+    copies = {f"copied text {g} " * 5: 12 for g in range(20)}
+    rows = list(enumerate([t for t, n in copies.items() for _ in range(n)] + [f"{rng.random()} " * 20 for _ in range(others)]
+                          + ["everywhere " * 20] * (others // 2)))
+    old = F.crc32(F.coalesce("text", F.lit(""))) % 3
+    got = sharding.reshard(table(spark, rows), old, shards=4).collect()
+    shards: dict[str, set] = {}
+    for r in got:
+        shards.setdefault(r.text, set()).add(r.shard)
+    # Only the text that is larger than the permitted imbalance is spread.
+    assert {t[:10] for t, s in shards.items() if len(s) > 1} == {"everywhere"}
+    sizes = [sum(r["size"] for r in got if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) <= 0.05 * sum(sizes) / 4
+    # No plan moves fewer bytes than those by which old shards exceed their new size.
+    before = [sum(r["size"] for r in got if r.old_shard == s) for s in range(3)]
+    moved = sum(r["size"] for r in got if r.old_shard != r.shard)
+    assert moved <= sum(max(0, b - sum(sizes) / 4) for b in before) + 0.05 * sum(sizes) / 4
+
+
 def test_cheapest_flow_keeps_what_fits():
     flow = sharding.minimum_cost_flow([10, 2, 6], [6, 6, 6], [[int(i != j) for j in range(3)] for i in range(3)])
     assert flow == [[6, 4, 0], [0, 2, 0], [0, 0, 6]]
@@ -204,6 +234,27 @@ def test_labels_of_absent_texts_do_not_hide_toxic_words(spark):
     assert all((s >= 0.3) == (i < 40) for i, s in scores.items())
 
 
+def test_a_rare_word_of_three_toxic_texts_is_learned(spark):
+    # Made-up texts; "grobnik" stands for a toxic word.
+    rng = random.Random(7)
+    docs = table(spark, [(i, " ".join(rng.choices(["sun", "tree", "road", "lake", "bird"], k=9)) + " grobnik" * (i < 4))
+                         for i in range(200)])
+    marks = spark.createDataFrame([(i, int(i < 3)) for i in range(200) if i != 3], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, marks)
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.toxicity_score(F.col("text"), model).alias("s")).collect()}
+    assert min(scores[i] for i in range(4)) > 2 * max(scores[i] for i in range(4, 200))
+
+
+def test_quality_can_hang_on_long_words_of_one_shape(spark):
+    rng = random.Random(8)
+    good, bad = ["gardener", "mountain", "painting", "notebook"], ["discount", "giveaway", "jackpots", "freebies"]
+    docs = table(spark, [(i, " ".join(rng.choices(good if i % 2 else bad, k=30))) for i in range(400)])
+    marks = spark.createDataFrame([(i, i % 2) for i in range(0, 400) if i % 5], "doc_id long, quality int")
+    model = quality.fit_quality(docs, marks)
+    scored = docs.select("doc_id", quality.quality_score(F.col("text"), model).alias("s")).where("doc_id % 5 = 0").collect()
+    assert all((r.s >= 0.5) == bool(r.doc_id % 2) for r in scored)
+
+
 def test_words_that_clean_texts_also_hold_can_show_toxicity(spark):
     # Made-up texts; "grobnik" and "plurf" stand for words that toxic texts use together.
     rng = random.Random(6)
