@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from plaza.session import RoundTables
 
 # Bytes of different texts that one hash table may hold.
-TABLE_BYTES = 32 << 20
+TABLE_BYTES = 8 << 20
 
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SPACES = re.compile(b"  +")
