@@ -39,12 +39,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id.
 
-    Documents without an id stay, since no group can be named by them.
+    Documents without an id stay, since no group can be named by them. Different
+    texts that share an id stay as well; equal rows count once.
     """
     docs = docs.select(*COLUMNS)
     kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    one_each = (docs.join(kept, "doc_id", "left_semi").withColumn("text_hash", F.xxhash64("text"))
+                .dropDuplicates(["doc_id", "text_hash"]).drop("text_hash"))
+    return one_each.unionByName(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
