@@ -25,6 +25,8 @@ from plaza.session import RoundTables
 
 # Bytes of different texts that one hash table may hold.
 TABLE_BYTES = 8 << 20
+# Rows that become Python objects at a time.
+ROWS = 512
 
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SPACES = re.compile(b"  +")
@@ -34,6 +36,12 @@ _FOLDED = [T.StructField("__text", T.BinaryType()), T.StructField("__digest", T.
            T.StructField("__n", T.LongType())]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def one_spaced(text: bytes) -> bytes:
     """Each run of ASCII white space as one space."""
     text = text.translate(_TO_SPACE)
@@ -60,7 +68,7 @@ def _fold_copies(carried: list[str], doc_id: str, text: str, table_bytes: int) -
                 "__text": pa.array(list(table), pa.binary()), "__digest": pa.array([hashlib.sha256(t).digest() for t in table], pa.binary()),
                 "__bytes": pa.array([len(t) for t in table], pa.int64()), "__n": pa.array([e[1] for e in entries], pa.int64())})
 
-        for batch in batches:
+        for batch in _slices(batches):
             schema, parts, first = batch.schema, [], row
             texts = batch.column(text).cast(pa.binary()).to_pylist()
             for i, raw in zip(batch.column(doc_id).to_pylist(), texts, strict=True):
@@ -91,7 +99,7 @@ def _match_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table: dict[bytes, int] = {}
     parts, groups, sizes, firsts, digests = [], [], [], [], []
     id_type = None
-    for batch in batches:
+    for batch in _slices(batches):
         id_type = batch.schema.field("id").type
         for part, text, digest, n, i, row in zip(*(batch.column(c).to_pylist() for c in ("part", "text", "digest", "n", "id", "row")),
                                                  strict=True):
