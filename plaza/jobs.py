@@ -42,6 +42,8 @@ FRIEND_JOBS: dict[str, Job] = {
     "approx_two_hop_reach": friends.approx_two_hop_reach,
     "friend_list_drop_counts": friends.friend_list_drop_counts,
     "shared_friend_circles": friends.shared_friend_circles,
+    "widest_reach_users": friends.widest_reach_users,
+    "erase_users": friends.erase_users,
     "mutual_count_changes": friend_updates.mutual_count_changes,
     "friend_recommendations_bounded": friend_suggestions.friend_recommendations_bounded,
 }

@@ -15,7 +15,7 @@ from plaza.operators.ranking import top_k, top_k_per_group
 from plaza.session import RoundTables, scratch_path
 from plaza.sources import adjacency
 from plaza.sources.reviews import profile_fields
-from plaza.sources.tables import read_table
+from plaza.sources.tables import read_table, table_path
 from plaza.sources.text_files import (list_text, pair_key, read_key_values, tab_lines,
                                       write_csv, write_lines, write_sorted_lines)
 
@@ -469,3 +469,60 @@ def shared_friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (circles.groupBy("friends", "h1", "h2")
             .agg(F.min("user_id").alias("first_user_id"), F.count("*").alias("users")).where("users > 1")
             .select("first_user_id", "users", "friends"))
+
+
+# --- announcements and erasure -----------------------------------------------
+
+def widest_reach_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Up to k users, each the one whose audience adds most people to those before.
+
+    A user's audience is the user and its two-way friends; ties go to the smaller
+    id. Each round takes the people reached out of all audiences, so later rounds
+    read less; one row a round reaches the driver.
+    """
+    lines = _lines(spark, tables_dir)
+    rounds = RoundTables(spark, "audiences")
+    _, friends = _two_way(lines)
+    left = rounds.keep(friends.unionByName(adjacency.line_owners(lines).select("user_id", F.col("user_id").alias("friend_id"))))
+    chosen, reached = [], 0
+    while len(chosen) < k:
+        best = top_k(graph.member_counts(left), [F.desc("n"), F.asc("user_id")], 1).first()
+        if best is None:
+            break
+        reached += best["n"]
+        chosen.append((len(chosen) + 1, best["user_id"], best["n"], reached))
+        added = left.where(F.col("user_id") == best["user_id"]).select("friend_id")
+        left = rounds.keep(left.join(added, "friend_id", "left_anti"))
+        rounds.release(keep_last=1)
+    rounds.release(keep_last=0)
+    return spark.createDataFrame(chosen, "rank long, user_id long, added long, reached long")
+
+
+def without_users(lines: DataFrame, user_ids: list[int]) -> DataFrame:
+    """Friend lines without those of the given users, and without their ids in other lines.
+
+    What is left of a line keeps its order and its malformed, repeated and empty
+    pieces; a line with nothing left holds an empty string.
+    """
+    def named(piece):
+        return piece.rlike(adjacency.DIGITS) & F.coalesce(piece.try_cast("bigint").isin(user_ids), F.lit(False))
+
+    rest = F.array_join(F.filter(F.split("friends", ","), lambda piece: ~named(piece)), ",")
+    return lines.where(~F.col("user_id").isin(user_ids)).withColumn("friends", rest)
+
+
+def erase_users(spark: SparkSession, tables_dir: str, user_ids=(1, 2), out: str | None = None) -> DataFrame:
+    """Write the tables of the friend network anew without the given users.
+
+    ``friend_lists``, ``friend_list_updates`` and ``profiles`` go to the folder ``out``
+    (by default a new one under the work folder); the old ones are not touched.
+    Returns the friend lines that are left as ``(source, user_id, friends)``.
+    """
+    out, user_ids = out or scratch_path(spark, "erased"), [int(i) for i in user_ids]
+    left = []
+    for name in ("friend_lists", "friend_list_updates"):
+        without_users(read_table(spark, tables_dir, name), user_ids).write.parquet(table_path(out, name))
+        left.append(read_table(spark, out, name).select(F.lit(name).alias("source"), "user_id", "friends"))
+    profiles = read_table(spark, tables_dir, "profiles")
+    profiles.where(~F.col("user_id").isin(user_ids)).write.parquet(table_path(out, "profiles"))
+    return left[0].unionByName(left[1])

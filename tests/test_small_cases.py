@@ -6,6 +6,7 @@ The rows are made up for the tests: ids, names and addresses are invented.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from plaza.plans import feed, friends, reviews
 from plaza.streaming import feed_streams
@@ -222,3 +223,36 @@ def test_feed_summaries(spark, make_tables):
     assert rows(feed.annotator_agreement(spark, d), "annotator_id", "labels", "contested") == [(7, 2, 1), (8, 3, 1)]
     assert rows(feed.lexicon_label_agreement(spark, d), "label", "predicted", "posts") == [
         ("negative", "positive", 1), ("positive", "positive", 1)]
+
+
+def test_widest_reach_equals_greedy_choice(spark, make_tables):
+    rng = random.Random(2)
+    pairs = [rng.sample(range(1, 60), 2) for _ in range(90)]
+    lines = [line for a, b in pairs for line in ((a, str(b)), (b, str(a)))] + [(70, ""), (71, None), (72, "70")]
+    audience = {u: {u} for u, _ in lines}
+    for a, b in pairs:
+        audience[a].add(b)
+        audience[b].add(a)
+    expected, reached = [], set()
+    while len(expected) < 40:
+        user = min(audience, key=lambda u: (-len(audience[u] - reached), u))
+        added = len(audience[user] - reached)
+        if not added:
+            break
+        reached |= audience[user]
+        expected.append((len(expected) + 1, user, added, len(reached)))
+    d = make_tables(friend_lists=lines)
+    assert [tuple(r) for r in friends.widest_reach_users(spark, d, k=5).orderBy("rank").collect()] == expected[:5]
+    # Choosing ends when nobody is left to reach.
+    assert friends.widest_reach_users(spark, make_tables(friend_lists=[(1, "2"), (2, "1"), (3, "")]), k=9).count() == 2
+
+
+def test_erased_users_leave_no_trace(spark, make_tables, scratch):
+    d = make_tables(friend_lists=[(1, "2,3"), (2, "1,x1,,01,3"), (3, "1"), (3, None), (4, "11,1a")], friend_list_updates=[(3, "1,4")],
+                    profiles=PROFILES)
+    friends.erase_users(spark, d, user_ids=[1], out=f"{scratch}/new")
+    got = friends.erase_users(spark, f"{scratch}/new", user_ids=[1], out=f"{scratch}/again")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        ("friend_lists", 2, "x1,,3"), ("friend_lists", 3, ""), ("friend_lists", 3, None), ("friend_lists", 4, "11,1a"),
+        ("friend_list_updates", 3, "4")]))
+    assert 1 not in {r.user_id for r in spark.read.parquet(f"{scratch}/again/profiles.parquet").collect()}
