@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plaza.operators import graph
+from plaza.operators.ordered import global_rank
 from plaza.operators.ranking import top_k_per_group
 from plaza.session import RoundTables
 from plaza.sources import adjacency
@@ -58,9 +59,11 @@ def _around_popular(heavy: DataFrame, excluded: DataFrame, k: int, tables: Round
     users = tables.keep(users.join(passed_over, "user_id", "left")
                         .select("user_id", "set_id", (F.coalesce("x", F.lit(0)) + k + 1).alias("needed")))
     depth = tables.keep(users.groupBy("set_id").agg(F.max("needed").alias("depth")))
-    by_id = Window.partitionBy("set_id").orderBy("user_id")
-    members_in_order = tables.keep(users.select(F.col("set_id").alias("other_set"), F.col("user_id").alias("candidate_id"),
-                                                F.row_number().over(by_id).alias("at")))
+    # Places within a set come from one order over all sets: a third of all users may share a set.
+    placed = tables.keep(global_rank(users.select("set_id", "user_id"), [F.asc("set_id"), F.asc("user_id")], "n", tables))
+    begins = tables.keep(placed.groupBy("set_id").agg(F.min("n").alias("begin")))
+    members_in_order = tables.keep(placed.join(begins, "set_id").select(
+        F.col("set_id").alias("other_set"), F.col("user_id").alias("candidate_id"), (F.col("n") - F.col("begin") + 1).alias("at")))
     best_first = Window.partitionBy("set_id").orderBy(F.desc("mutual_count"), "candidate_id")
     ranking = tables.keep(overlaps.join(depth, "set_id").join(members_in_order, "other_set").where("at <= depth")
                           .withColumn("place", F.row_number().over(best_first)).where("place <= depth")
