@@ -7,6 +7,7 @@ import random
 import pytest
 
 from plaza.plans.friend_suggestions import friend_recommendations_bounded
+from plaza.session import RoundTables
 
 
 def brute(pairs, one_way, bound, k):
@@ -38,3 +39,21 @@ def test_suggestions_equal_brute_force(spark, make_tables, seed, bound):
     one_way = [p for p in one_way if tuple(sorted(p)) not in pairs]
     assert sorted(map(tuple, got.collect())) == brute(pairs, one_way, bound, 4)
     assert (got.where("reach = 'popular'").count() == 0) == (bound == 10_000)
+
+
+def test_tables_stay_small_around_a_star(spark, make_tables, monkeypatch):
+    # A ring in which everybody also knows user 0: 300 different lists that all overlap.
+    n = 300
+    pairs = {tuple(sorted((i, i % n + 1))) for i in range(1, n + 1)} | {(0, i) for i in range(1, n + 1)}
+    d = make_tables(friend_lists=[line for a, b in pairs for line in ((a, str(b)), (b, str(a)))])
+    written, keep = [], RoundTables.keep
+
+    def counted(self, df):
+        table = keep(self, df)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(RoundTables, "keep", counted)
+    got = friend_recommendations_bounded(spark, d, degree_bound=2, k=3)
+    assert sorted(map(tuple, got.collect())) == brute(pairs, [], 2, 3)
+    assert max(written) < n * n / 10
