@@ -198,33 +198,35 @@ def core_numbers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Distributed h-index iteration (Montresor, De Pellegrini and Miorandi,
     "Distributed k-Core Decomposition", 2013): every estimate starts at the
     degree and becomes the h-index of the neighbours' estimates, capped by
-    its own, until no estimate changes. A round recomputes only the
-    neighbours of nodes whose estimate changed in the round before, so late
-    rounds touch a small frontier of the graph.
+    its own, until no estimate changes. A round recomputes only nodes with a
+    neighbour that fell below their own estimate in the round before, so late
+    rounds touch a small frontier of the graph. Estimates are merged with the
+    edges where these are: sent to every task, they would pass the driver each round.
     """
     inputs = RoundTables(edges.sparkSession, "cores-input")
     rounds = RoundTables(edges.sparkSession, "cores")
     edges = inputs.keep(edges.select("user_id", "friend_id"))
+    edges = inputs.keep_by(edges, "user_id", edges.count())
     est = rounds.keep(edges.groupBy("user_id").agg(F.count("*").alias("core")))
-    changed = est.select("user_id")
+    affected = est
     while True:
-        affected = rounds.keep(edges.join(changed.select(F.col("user_id").alias("friend_id")), "friend_id")
-                               .select("user_id").distinct())
-        capped = (edges.join(affected, "user_id", "left_semi")
-                  .join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")), "friend_id")
-                  .join(est, "user_id")
+        capped = (edges.join(affected.hint("merge"), "user_id")
+                  .join(est.select(F.col("user_id").alias("friend_id"), F.col("core").alias("v")).hint("merge"), "friend_id")
                   .select("user_id", F.least("v", "core").alias("v")))
         # The old estimate rides along, so the next frontier is a scan of
         # this round's table, not another join.
-        new = rounds.keep(est.join(_h_index(capped), "user_id", "left").select(
+        new = rounds.keep(est.join(_h_index(capped).hint("merge"), "user_id", "left").select(
             "user_id", F.least("core", F.coalesce("h", F.col("core"))).alias("core"),
             F.col("core").alias("old")))
-        changed = new.where(F.col("core") != F.col("old")).select("user_id")
+        changed = new.where(F.col("core") != F.col("old")).select("user_id", "core")
         est = new.select("user_id", "core")
-        rounds.release(keep_last=1)
-        if changed.isEmpty():
+        lowest = (edges.join(changed.hint("merge"), "user_id").groupBy(F.col("friend_id").alias("user_id"))
+                  .agg(F.min("core").alias("lowest")))
+        affected = rounds.keep(est.join(lowest.hint("merge"), "user_id").where("lowest < core").select("user_id", "core"))
+        rounds.release(keep_last=2)
+        if affected.isEmpty():
             break
-    result = rounds.keep(nodes.select("user_id").distinct().join(est, "user_id", "left")
+    result = rounds.keep(nodes.select("user_id").distinct().join(est.hint("merge"), "user_id", "left")
                          .select("user_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core")))
     rounds.release(keep_last=1)
     inputs.release(keep_last=0)

@@ -56,3 +56,17 @@ def make_tables(spark, scratch):
         return folder
 
     return make
+
+
+@pytest.fixture
+def round_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that jobs write for their rounds, as text."""
+    from plaza.session import RoundTables
+    plans, keep = [], RoundTables.keep
+
+    def noted(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+
+    monkeypatch.setattr(RoundTables, "keep", noted)
+    return plans

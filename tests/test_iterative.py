@@ -67,3 +67,10 @@ def test_components_of_a_made_up_graph(spark, make_tables):
     d = make_tables(friend_lists=[(5, "4"), (4, "3"), (3, "2"), (2, "1"), (8, "9"), (7, "")])
     got = as_dict(friends.connected_components(spark, d))
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 7: 7, 8: 8, 9: 8}
+
+
+def test_core_numbers_send_no_table_through_the_driver(spark, make_tables, round_plans):
+    # A ring of six users and a seventh outside it.
+    lines = [(i, f"{i % 6 + 1},{(i - 2) % 6 + 1}") for i in range(1, 7)] + [(7, "")]
+    assert as_dict(friends.k_core_numbers(spark, make_tables(friend_lists=lines))) == {**dict.fromkeys(range(1, 7), 2), 7: 0}
+    assert not any("Broadcast" in plan for plan in round_plans)
