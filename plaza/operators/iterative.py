@@ -132,14 +132,16 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85,
     nodes = inputs.keep(nodes.select("user_id").distinct())
     n = nodes.count()
     out = inputs.keep(links.groupBy("user_id").agg(F.count("*").alias("out")))
-    weighted = inputs.keep(links.join(out, "user_id").select("user_id", "friend_id", (1.0 / F.col("out")).alias("w")))
+    # In buckets of the giving user, so that a round shuffles ranks and their shares, but not the links.
+    weighted = inputs.keep_by(links.join(out, "user_id").select("user_id", "friend_id", (1.0 / F.col("out")).alias("w")),
+                              "user_id", out.agg(F.sum("out")).first()[0] or 0)
     # Nodes without out-links, found once; each round only sums their rank.
     sinks = inputs.keep(nodes.join(weighted.select("user_id").distinct(), "user_id", "left_anti"))
     ranks = nodes.select("user_id", F.lit(1.0 / n).alias("rank"))
     for round_no in itertools.count(1):
         dangling = F.coalesce(
             ranks.join(sinks, "user_id", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
-        contrib = (weighted.join(ranks, "user_id")
+        contrib = (weighted.join(ranks.hint("merge"), "user_id")
                    .groupBy(F.col("friend_id").alias("user_id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling

@@ -74,3 +74,11 @@ def test_core_numbers_send_no_table_through_the_driver(spark, make_tables, round
     lines = [(i, f"{i % 6 + 1},{(i - 2) % 6 + 1}") for i in range(1, 7)] + [(7, "")]
     assert as_dict(friends.k_core_numbers(spark, make_tables(friend_lists=lines))) == {**dict.fromkeys(range(1, 7), 2), 7: 0}
     assert not any("Broadcast" in plan for plan in round_plans)
+
+
+def test_pagerank_leaves_links_in_place(spark, make_tables, round_plans):
+    # A ring of six users and a seventh outside it.
+    lines = [(i, f"{i % 6 + 1},{(i - 2) % 6 + 1}") for i in range(1, 7)] + [(7, "")]
+    ranks = as_dict(friends.user_pagerank(spark, make_tables(friend_lists=lines)))
+    assert all(abs(ranks[i] - ranks[1]) < 1e-9 and ranks[i] > ranks[7] for i in range(1, 7))
+    assert any("Bucketed: true" in plan for plan in round_plans)
