@@ -50,6 +50,14 @@ def test_adjusted_ratings_equal_a_dense_solution(spark, make_tables, penalty):
     assert all(r.reviews == len(plain[r.business_id]) and abs(r.avg_stars - np.mean(plain[r.business_id])) < 1e-9 for r in got)
 
 
+def test_adjusted_ratings_leave_reviews_in_place(spark, make_tables, round_plans):
+    rows = [(f"b{i % 3}", f"u{i % 4}", float(1 + i % 5)) for i in range(12)]
+    d = make_tables(reviews=[(f"r{i}", u, b, s) for i, (b, u, s) in enumerate(rows)])
+    wanted = dense_effects(rows, 5.0)
+    assert all(abs(r.adjusted_stars - wanted[r.business_id]) < 2e-4 for r in reviews.adjusted_business_ratings(spark, d).collect())
+    assert sum("Bucketed: true" in plan for plan in round_plans) >= 2
+
+
 def test_adjusted_ratings_without_reviews(spark, make_tables):
     assert reviews.adjusted_business_ratings(spark, make_tables()).count() == 0
     with pytest.raises(ValueError):
