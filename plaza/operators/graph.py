reload_pair_counts: form each triangle of friends once to count common friends

Symptom: With ten times the friend lines reload_pair_counts shuffled twelve times as much (31 and 374 MB). Most of it was candidates for common friends.
Evidence: Every pair of friends read the whole list of the shorter end: 13.7 million candidates for 0.9 million pairs, 174 MB, each triangle looked up about four times over. The friend lines were also parsed and made distinct again for each part of the count.
Fix: When all pairs are counted, three linked users are formed once, around the one with fewest links, and checked against one link: 3.4 million candidates, 47 MB. No user has more than the root of twice all links to users above it, so popular users stay cheap. The parsed listings are written once and read by all parts. Chosen pairs are still looked up one by one.
Effect: at 1 GB of input CPU 675 -> 513 s, shuffle 4.18 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 1.68 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 608 -> 604 MB; at 6 GB of input CPU 3275 -> 2191 s, shuffle 26.95 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 9.78 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 758 -> 548 s, shuffle 4.18 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 1.68 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,6 +12,10 @@ the pairs of a graph with m edges that is O(m^1.5) (Chiba and Nishizeki,
 "Arboricity and Subgraph Listing Algorithms", 1985), whatever the degree
 skew. A user with millions of friends pivots only for pairs with an even
 larger user, and no group of members is ever paired with itself.
+
+For all pairs that list each other at once, each triangle of linked users is
+looked up a single time instead, from its user with fewest links (see
+:func:`_triangle_hits`).
 """
 
 from __future__ import annotations
@@ -77,8 +81,68 @@ def _pivoted(pairs: DataFrame, members: DataFrame) -> DataFrame:
                     F.when(a_is_pivot, F.col("user_b")).otherwise(F.col("user_a")).alias("other")))
 
 
-def common_member_hits(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``(user_a, user_b, w)`` for every w that is a member of both ends."""
+def _linked_users(members: DataFrame, tables: RoundTables) -> tuple[DataFrame, DataFrame]:
+    """Two users of whom one lists the other, once as ``(user_a < user_b, a_lists, b_lists)``,
+    once from the one with fewer links: ``(low, high, low_lists, high_lists, low_self, high_self)``."""
+    forward = F.col("user_id") < F.col("friend_id")
+    links = tables.keep(members.where(F.col("user_id") != F.col("friend_id"))
+                        .groupBy(F.least("user_id", "friend_id").alias("user_a"), F.greatest("user_id", "friend_id").alias("user_b"))
+                        .agg(F.bool_or(forward).alias("a_lists"), F.bool_or(~forward).alias("b_lists")))
+    selfish = members.where(F.col("user_id") == F.col("friend_id")).select("user_id", F.lit(0).alias("link"), F.lit(True).alias("self"))
+    users = tables.keep(neighbors(links).select("user_id", F.lit(1).alias("link"), F.lit(False).alias("self")).unionByName(selfish)
+                        .groupBy("user_id").agg(F.sum("link").alias("n"), F.bool_or("self").alias("self")))
+    a, b = (users.select(*[F.col(c).alias(f"{c}_{end}") for c in ("user_id", "n", "self")])
+            .withColumnRenamed(f"user_id_{end}", f"user_{end}") for end in "ab")
+    a_is_low = F.struct("n_a", "user_a") < F.struct("n_b", "user_b")
+
+    def ends(of_a: str, of_b: str, name: str):
+        return (F.when(a_is_low, F.col(of_a)).otherwise(F.col(of_b)).alias(f"low{name}"),
+                F.when(a_is_low, F.col(of_b)).otherwise(F.col(of_a)).alias(f"high{name}"))
+
+    upward = links.join(a, "user_a").join(b, "user_b").select(
+        *ends("user_a", "user_b", ""), *ends("a_lists", "b_lists", "_lists"), *ends("self_a", "self_b", "_self"))
+    return links, tables.keep(upward)
+
+
+def _triangle_hits(members: DataFrame) -> DataFrame:
+    """:func:`common_member_hits` of all pairs that list each other.
+
+    Such a pair and a common member are three linked users. Each three are formed
+    once, around the one with fewest links, which has at most the root of twice
+    all links to users above it.
+    """
+    links, upward = _linked_users(members, RoundTables(members.sparkSession, "links"))
+    to_x, to_y = (upward.select("low", F.col("high").alias(c), F.col("low_lists").alias(f"low_lists_{c}"),
+                                F.col("high_lists").alias(f"{c}_lists_low")) for c in "xy")
+    # Who can be common to the other two, as far as the links of ``low`` tell.
+    wedges = (to_x.join(to_y, "low").where("x < y")
+              .select("low", "x", "y", F.expr("low_lists_x and x_lists_low and low_lists_y").alias("y_common"),
+                      F.expr("low_lists_y and y_lists_low and low_lists_x").alias("x_common"),
+                      F.expr("x_lists_low and y_lists_low").alias("low_common"))
+              .where("x_common or y_common or low_common"))
+    closing = links.select(F.col("user_a").alias("x"), F.col("user_b").alias("y"),
+                           F.col("a_lists").alias("x_lists_y"), F.col("b_lists").alias("y_lists_x"))
+
+    def hit(found: str, one: str, other: str, w: str):
+        return F.when(F.expr(found), F.struct(F.least(one, other).alias("user_a"), F.greatest(one, other).alias("user_b"), F.col(w).alias("w")))
+
+    among_three = wedges.join(closing, ["x", "y"]).select(F.explode(F.array(
+        hit("y_common and x_lists_y", "low", "x", "y"), hit("x_common and y_lists_x", "low", "y", "x"),
+        hit("low_common and x_lists_y and y_lists_x", "x", "y", "low"))).alias("hit"))
+    # Who lists itself is a common member of every pair it is in.
+    selfish = upward.where("low_lists and high_lists and (low_self or high_self)").select(F.explode(F.array(
+        hit("low_self", "low", "high", "low"), hit("high_self", "low", "high", "high"))).alias("hit"))
+    return among_three.unionByName(selfish).where("hit is not null").select("hit.*")
+
+
+def common_member_hits(pairs: DataFrame, members: DataFrame, all_pairs: bool = False) -> DataFrame:
+    """``(user_a, user_b, w)`` for every w that is a member of both ends.
+
+    With ``all_pairs``, ``pairs`` must be the :func:`two_way_edges` of ``members``,
+    which costs less than looking at each pair by itself.
+    """
+    if all_pairs:
+        return _triangle_hits(members)
     pivoted = _pivoted(pairs, members)
     expanded = pivoted.join(
         members.select(F.col("user_id").alias("pivot"), F.col("friend_id").alias("w")), "pivot")
@@ -88,22 +152,27 @@ def common_member_hits(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def common_member_counts(pairs: DataFrame, members: DataFrame,
-                         out_col: str = "mutual_count") -> DataFrame:
+                         out_col: str = "mutual_count", hits: DataFrame | None = None) -> DataFrame:
     """``(user_a, user_b, count)`` for every pair, zero included.
 
     ``pairs`` must be distinct. Zeros come from a union with the pairs and a
-    single aggregation, not from an extra outer join.
+    single aggregation, not from an extra outer join. ``hits`` are the
+    :func:`common_member_hits` of these pairs, where a job has them already.
     """
-    hits = common_member_hits(pairs, members).select("user_a", "user_b", F.lit(1).alias("_hit"))
+    hits = common_member_hits(pairs, members) if hits is None else hits
+    hits = hits.select("user_a", "user_b", F.lit(1).alias("_hit"))
     base = pairs.select("user_a", "user_b", F.lit(0).alias("_hit"))
     return (base.unionByName(hits).groupBy("user_a", "user_b")
             .agg(F.sum("_hit").cast("bigint").alias(out_col)))
 
 
 def common_member_lists(pairs: DataFrame, members: DataFrame,
-                        out_col: str = "mutual_friends") -> DataFrame:
-    """``(user_a, user_b, sorted list of common members)``; empty lists kept."""
-    hits = common_member_hits(pairs, members)
+                        out_col: str = "mutual_friends", hits: DataFrame | None = None) -> DataFrame:
+    """``(user_a, user_b, sorted list of common members)``; empty lists kept.
+
+    ``hits`` as in :func:`common_member_counts`.
+    """
+    hits = common_member_hits(pairs, members) if hits is None else hits
     base = pairs.select("user_a", "user_b", F.lit(None).cast("bigint").alias("w"))
     return (base.unionByName(hits).groupBy("user_a", "user_b")
             .agg(F.array_sort(F.collect_list("w")).alias(out_col)))

@@ -117,8 +117,10 @@ def listing_pair_counts(lines: DataFrame, one_way: str = "own_list", order: str
     """
     if one_way not in ("own_list", "drop"):
         raise ValueError("one_way must be 'own_list' or 'drop'")
-    listed = adjacency.listings(lines)
-    two_way = graph.common_member_counts(graph.two_way_edges(listed), listed)
+    # Every part below reads the listings, so they are written once.
+    listed = RoundTables(lines.sparkSession, "listings").keep(adjacency.listings(lines))
+    friends = graph.two_way_edges(listed)
+    two_way = graph.common_member_counts(friends, listed, hits=graph.common_member_hits(friends, listed, all_pairs=True))
     pairs = two_way.select(F.col("user_a").alias("x"), F.col("user_b").alias("y"), "mutual_count")
     if one_way == "own_list":
         # Read back from a table, as in the graph operators: popular users can be split.
