text_reports: find the common friends of all pairs once for both friend reports

Symptom: text_reports shuffled 630 MB to read 60 MB of tables.
Evidence: Two thirds of it was the search for common friends, which ran once for the lists of mutual friends and once more for the top pairs, each time with 13.7 million candidates.
Fix: The common friends are found once, in triangles of linked users, and written as a table that both reports read. Chosen pairs are picked out of it. No further table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 670 s, shuffle 6.58 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.91 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 387 -> 302 MB; at 6 GB of input CPU 4395 -> 2511 s, shuffle 45.48 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 11.38 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 922 -> 674 s, shuffle 6.58 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.92 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 387 -> 302 MB.

@@ -20,10 +20,15 @@ def friend_reports(lines: DataFrame, pairs, k: int, tables: RoundTables) -> dict
     """Common friends of the chosen pairs, and the k pairs that share most."""
     listed = tables.keep(adjacency.listings(lines))
     two_way = tables.keep(graph.two_way_edges(listed))
-    chosen = two_way if pairs is None else graph.select_pairs(two_way, requested_pairs(lines.sparkSession, pairs))
-    best = top_k(graph.common_member_counts(two_way, listed), [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")], k)
+    # Both reports read the common friends, so they are found once.
+    common = tables.keep(graph.common_member_hits(two_way, listed, all_pairs=True))
+    chosen, of_chosen = two_way, common
+    if pairs is not None:
+        wanted = requested_pairs(lines.sparkSession, pairs)
+        chosen, of_chosen = graph.select_pairs(two_way, wanted), graph.select_pairs(common, wanted)
+    best = top_k(graph.common_member_counts(two_way, listed, hits=common), [F.desc("mutual_count"), F.asc("user_a"), F.asc("user_b")], k)
     pair = pair_key(F.col("user_a"), F.col("user_b"))
-    return {"mutual_friends": [graph.common_member_lists(chosen, listed), pair, list_text(F.col("mutual_friends"))],
+    return {"mutual_friends": [graph.common_member_lists(chosen, listed, hits=of_chosen), pair, list_text(F.col("mutual_friends"))],
             "top_pairs": [best, pair, F.col("mutual_count")]}
 
 
